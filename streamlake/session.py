@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import os
+import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -31,10 +34,36 @@ def s3a_options(endpoint: str | None = None, region: str | None = None, path_sty
     return opts
 
 
+_shipped: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors' Python workers, as ``--py-files`` would.
+
+    The pandas UDFs and per-partition writers run in those workers.  The zip is
+    built once per Spark application on the driver and distributed by Spark.
+    """
+    app = spark.sparkContext.applicationId
+    if app in _shipped:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="streamlake-pyfiles-")
+    archive = os.path.join(folder, "streamlake.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _dirs, names in os.walk(package_dir):
+            for name in names:
+                if name.endswith(".py"):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    spark.sparkContext.addPyFile(archive)
+    _shipped.add(app)
+
+
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the session defaults the jobs depend on."""
+    """Apply the session defaults the jobs depend on and ship the package to workers."""
     for key, value in SESSION_DEFAULTS.items():
         spark.conf.set(key, value)
+    ship_package(spark)
     return spark
 
 
