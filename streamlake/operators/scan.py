@@ -29,6 +29,7 @@ def keyed_scan(
     order: Sequence[str | Column],
     *,
     sums: dict[str, Column] | None = None,
+    maxes: dict[str, Column] | None = None,
     lags: dict[str, str] | None = None,
     seq_col: str = "seq",
     num_partitions: int | None = None,
@@ -38,10 +39,12 @@ def keyed_scan(
     * ``seq_col``: 1, 2, ... ;
     * for each ``name: expr`` in ``sums``, the running sum of ``expr`` up to and
       including the row (nulls are skipped, as by ``sum``);
+    * for each ``name: expr`` in ``maxes``, the running maximum of ``expr``;
     * for each ``name: column`` in ``lags``, that column's value on the
       previous row of the key (null on the key's first row).
     """
     sums = dict(sums or {})
+    maxes = dict(maxes or {})
     lags = dict(lags or {})
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -49,7 +52,7 @@ def keyed_scan(
     key_cols = [F.col(k) for k in keys]
 
     staged = df
-    for name, expr in sums.items():
+    for name, expr in {**sums, **maxes}.items():
         staged = staged.withColumn(f"_sv_{name}", expr)
     ranged = (
         staged.repartitionByRange(n, *key_cols, *order_cols)
@@ -63,11 +66,14 @@ def keyed_scan(
     local = ranged.withColumn("_lseq", F.row_number().over(local_w))
     for name in sums:
         local = local.withColumn(f"_ls_{name}", F.sum(f"_sv_{name}").over(running))
+    for name in maxes:
+        local = local.withColumn(f"_ls_{name}", F.max(f"_sv_{name}").over(running))
     for name, column in lags.items():
         local = local.withColumn(f"_ll_{name}", F.lag(column).over(local_w))
 
     part_aggs = [F.count(F.lit(1)).alias("_pn")]
     part_aggs += [F.sum(f"_sv_{name}").alias(f"_ps_{name}") for name in sums]
+    part_aggs += [F.max(f"_sv_{name}").alias(f"_ps_{name}") for name in maxes]
     part_aggs += [F.max_by(F.col(column), F.col("_mid")).alias(f"_pl_{name}") for name, column in lags.items()]
     per_part = ranged.groupBy("_pid", *keys).agg(*part_aggs)
     carry_w = Window.partitionBy(*keys).orderBy("_pid")
@@ -77,6 +83,7 @@ def keyed_scan(
         *keys,
         F.sum("_pn").over(before).alias("_cn"),
         *[F.sum(f"_ps_{name}").over(before).alias(f"_cs_{name}") for name in sums],
+        *[F.max(f"_ps_{name}").over(before).alias(f"_cs_{name}") for name in maxes],
         *[F.lag(f"_pl_{name}").over(carry_w).alias(f"_cl_{name}") for name in lags],
     ).where(F.col("_cn").isNotNull())
     # At most one row per range partition: broadcast is bounded by ``n``.
@@ -94,6 +101,8 @@ def keyed_scan(
             .otherwise(local[f"_ls_{name}"] + carried)
             .alias(name)
         )
+    for name in maxes:
+        out_cols.append(F.greatest(local[f"_ls_{name}"], carry[f"_cs_{name}"]).alias(name))
     for name in lags:
         out_cols.append(
             F.when(local["_lseq"] == 1, carry[f"_cl_{name}"]).otherwise(local[f"_ll_{name}"]).alias(name)

@@ -1,0 +1,69 @@
+"""Bounded-memory summaries: frequent items (Misra-Gries) and helpers for Spark's sketches.
+
+``frequent_items`` finds the heavy keys of a column in one pass.  Each task
+keeps at most ``k`` counters (a Misra-Gries summary, updated one Arrow batch at
+a time), the per-task summaries are merged by key, and the merged summary is
+reduced back to ``k`` counters.  Every estimate undercounts by at most
+``n / (k + 1)``, where ``n`` is the number of rows, so all keys with a share of
+at least ``share`` are returned when ``share - 1/(k+1)`` is used as threshold.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def _reduce(counts: pd.Series, k: int) -> pd.Series:
+    """Keep at most k counters: subtract the (k+1)-th largest count from all, drop the rest."""
+    if len(counts) <= k:
+        return counts
+    cut = counts.nlargest(k + 1).iloc[-1]
+    reduced = counts - cut
+    return reduced[reduced > 0]
+
+
+def _summarize(k: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        summary = pd.Series(dtype="int64")
+        total = 0
+        for batch in batches:
+            total += len(batch)
+            keys = batch["key"].dropna()
+            if keys.empty:
+                continue
+            summary = _reduce(summary.add(keys.value_counts(), fill_value=0).astype("int64"), k)
+        out = pd.DataFrame({"key": summary.index.astype(object), "count": summary.values.astype("int64")})
+        out["rows"] = 0
+        yield pd.concat([out, pd.DataFrame({"key": [None], "count": [0], "rows": [total]})], ignore_index=True)
+
+    return run
+
+
+def frequent_items(df: DataFrame, column: str, k: int = 2000) -> tuple[DataFrame, int]:
+    """Misra-Gries summary of ``column`` (nulls are counted in ``n`` but never reported).
+
+    Returns (summary, n): summary has (key, est_count) for at most ``k`` keys,
+    and ``n`` is the number of rows summarised.  The data is read once; the
+    merged per-task summaries (at most ``k`` rows per task) are checkpointed.
+    """
+    from streamlake.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(df.sparkSession)
+    schema = T.StructType(
+        [T.StructField("key", T.StringType()), T.StructField("count", T.LongType()), T.StructField("rows", T.LongType())]
+    )
+    partial = df.select(F.col(column).cast("string").alias("key")).mapInPandas(_summarize(k), schema)
+    merged = partial.groupBy("key").agg(F.sum("count").alias("c"), F.sum("rows").alias("rows")).checkpoint()
+    n = merged.where(F.col("key").isNull()).agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0]
+    keyed = merged.where(F.col("key").isNotNull())
+    # Reducing the merged summary back to k counters needs one number: the
+    # (k+1)-th largest merged count.
+    top = keyed.orderBy(F.col("c").desc()).limit(k + 1).agg(F.count(F.lit(1)), F.min("c")).first()
+    cut = int(top[1]) if top[0] > k else 0
+    summary = keyed.select("key", (F.col("c") - F.lit(cut)).alias("est_count")).where(F.col("est_count") > 0)
+    return summary, int(n)

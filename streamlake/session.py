@@ -89,3 +89,14 @@ def shared_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, label: str) -> str:
     """A new, unique folder below the shared root for one run of one job."""
     return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Point ``DataFrame.checkpoint`` at the shared folder named by ``spark.checkpoint.dir``."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    folder = f"{shared_root(spark)}/rdd-checkpoints"
+    sc.setCheckpointDir(folder)
+    return folder

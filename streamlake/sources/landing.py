@@ -29,15 +29,23 @@ def small_side(df: DataFrame, limit: int = MAX_BROADCAST_STREAMS) -> DataFrame:
     return F.broadcast(df) if df.limit(limit + 1).count() <= limit else df
 
 
-def assign_streams(files: DataFrame, configs: DataFrame, path_col: str = "path") -> DataFrame:
-    """Add the owning stream's settings to each file; files under no stream are dropped.
+def files_under_sources(files: DataFrame, configs: DataFrame, path_col: str = "path") -> DataFrame:
+    """One row per file and stream whose ``source_path`` begins the file's path.
 
     The prefix test is an equi-join of each path's folder prefixes against the
-    source folders.  When source folders nest, the longest one wins.
+    source folders, so it scales with files times folder depth.
     """
     streams = small_side(configs)
     prefixed = files.withColumn("_prefix", F.explode(folder_prefixes(F.col(path_col))))
-    matched = prefixed.join(streams, prefixed["_prefix"] == streams["source_path"], "inner").drop("_prefix")
+    return prefixed.join(streams, prefixed["_prefix"] == streams["source_path"], "inner").drop("_prefix")
+
+
+def assign_streams(files: DataFrame, configs: DataFrame, path_col: str = "path") -> DataFrame:
+    """Add the owning stream's settings to each file; files under no stream are dropped.
+
+    When source folders nest, the longest one owns the file.
+    """
+    matched = files_under_sources(files, configs, path_col)
     if _nested_sources(configs):
         key = [c for c in files.columns]
         best = F.max_by(F.struct(*[F.col(c) for c in matched.columns]), F.length("source_path"))
