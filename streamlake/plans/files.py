@@ -101,3 +101,42 @@ def duplicate_file_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return comps.join(sizes, "component").select(
         F.col("vertex").alias("file_id"), F.col("component").alias("cluster_id"), F.col("cluster_size").cast("long")
     )
+
+
+# Reference SQL (DuckDB) over the raw tables, stating what the jobs above return.
+
+FILE_INVENTORY_SQL = """
+SELECT path, size_bytes, size_bytes / 1048576.0 AS size_mb FROM landed_files
+"""
+
+FILE_INVENTORY_SUMMARY_SQL = """
+SELECT c.stream_name, count(f.path) AS total_files, coalesce(sum(f.size_bytes), 0) AS total_bytes,
+       coalesce(sum(f.size_bytes), 0) / 1048576.0 AS total_size_mb,
+       coalesce(sum(f.size_bytes), 0) / 1073741824.0 AS total_size_gb
+FROM stream_configs c LEFT JOIN landed_files f ON starts_with(f.path, c.source_path)
+GROUP BY c.stream_name
+"""
+
+LANDING_VOLUME_HOURLY_SQL = """
+SELECT c.stream_name, date_trunc('hour', f.modified_at) AS hour_start,
+       count(*) AS n_files, sum(f.size_bytes) AS n_bytes
+FROM landed_files f JOIN stream_configs c ON starts_with(f.path, c.source_path)
+GROUP BY ALL
+"""
+
+DUPLICATE_UPLOAD_GROUPS_SQL = """
+WITH content AS (
+  SELECT file_id, count(*) AS n, string_agg(line, chr(10) ORDER BY line_no) AS body
+  FROM record_lines GROUP BY file_id),
+f AS (SELECT c.*, l.modified_at FROM content c JOIN landed_files l USING (file_id)),
+g AS (SELECT n, body, count(*) AS group_size, arg_min(file_id, (modified_at, file_id)) AS first_file_id
+      FROM f GROUP BY n, body HAVING count(*) >= 2)
+SELECT f.file_id, g.first_file_id, g.group_size FROM f JOIN g USING (n, body)
+"""
+
+DUPLICATE_LINE_REPORT_SQL = """
+WITH l AS (SELECT * FROM record_lines WHERE NOT regexp_matches(line, '^[\\s\\x0b\\x85\\p{Z}]*$')),
+f AS (SELECT file_id, line, min(line_no) AS first_line_no FROM l GROUP BY file_id, line)
+SELECT l.file_id, l.line_no, f.first_line_no FROM l JOIN f USING (file_id, line)
+WHERE l.line_no > f.first_line_no
+"""
