@@ -2,11 +2,17 @@
 
 Running counts, running sums and "previous row" values per key are usually a
 window partitioned by the key, which sends every row of a key to one task.
-``keyed_scan`` instead range-partitions on (key, order), so a hot key is spread
-over many tasks, computes each task's part of the scan locally, and adds a
-carry for keys that began in an earlier task.  Only the first key of each
-range partition can have such a carry, so the carry table has at most one row
-per partition and is broadcast with that bound.
+``keyed_scan`` instead cuts the ordered (key, order) space into ranges of about
+equal size, so a hot key is spread over many ranges, computes each range's
+part of the scan locally, and adds a carry for keys that began in an earlier
+range.
+
+The range boundaries are sampled once (at most ``n`` rows reach the driver)
+and then applied as a fixed expression, so a row's range depends on its values
+only: recomputing any part of the plan after a lost executor puts every row in
+the same range again.  Only the first key of each range can carry anything
+from earlier ranges, so the carry table has at most one row per range and is
+broadcast with that bound.
 """
 
 from __future__ import annotations
@@ -15,14 +21,54 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-
-_ID_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
+from pyspark.sql import types as T
 
 
 def _cols(names: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in names]
 
 
+def _orderable(col: Column, dtype: T.DataType) -> Column:
+    """An order-preserving stand-in that survives a round trip through the driver."""
+    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+        return F.unix_micros(col.cast("timestamp"))
+    if isinstance(dtype, T.DateType):
+        return F.unix_date(col)
+    return col
+
+
+def sort_key(df: DataFrame, columns: Sequence[Column]) -> Column:
+    """A struct of the sort columns whose natural order is the lexicographic order."""
+    probe = df.select(*[c.alias(f"k{i}") for i, c in enumerate(columns)])
+    return F.struct(*[_orderable(c, f.dataType).alias(f.name) for c, f in zip(columns, probe.schema.fields)])
+
+
+def _bounds(df: DataFrame, key: str, n: int) -> list:
+    """At most n-1 ascending range boundaries of ``key``, from Spark's range sampler."""
+    if n <= 1:
+        return []
+    ranged = df.select(key).repartitionByRange(n, key)
+    mins = ranged.groupBy(F.spark_partition_id().alias("_p")).agg(F.min(key).alias("m")).collect()
+    return [r["m"] for r in sorted(mins, key=lambda r: r["_p"])][1:]
+
+
+def _literal(row, dtype: T.StructType) -> Column:
+    return F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, dtype.fields)])
+
+
+def range_of(key: Column, bounds: list, dtype: T.StructType) -> Column:
+    """The number of boundaries at or below ``key``: a binary search written as CASE WHEN."""
+    lits = [_literal(b, dtype) for b in bounds]
+
+    def search(lo: int, hi: int) -> Column:
+        if lo >= hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        return F.when(key >= lits[mid], search(mid + 1, hi)).otherwise(search(lo, mid))
+
+    return search(0, len(lits))
+
+
 def keyed_scan(
     df: DataFrame,
     keys: Sequence[str],
@@ -34,7 +80,7 @@ def keyed_scan(
     seq_col: str = "seq",
     num_partitions: int | None = None,
 ) -> DataFrame:
-    """Add, per key in ``order`` (which must be a total order within each key):
+    """Add, per key in ascending ``order`` (a total order within each key):
 
     * ``seq_col``: 1, 2, ... ;
     * for each ``name: expr`` in ``sums``, the running sum of ``expr`` up to and
@@ -48,22 +94,16 @@ def keyed_scan(
     lags = dict(lags or {})
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order_cols = _cols(order)
-    key_cols = [F.col(k) for k in keys]
 
-    staged = df
+    staged = df.withColumn("_sk", sort_key(df, [F.col(k) for k in keys] + _cols(order)))
     for name, expr in {**sums, **maxes}.items():
         staged = staged.withColumn(f"_sv_{name}", expr)
-    ranged = (
-        staged.repartitionByRange(n, *key_cols, *order_cols)
-        .sortWithinPartitions(*key_cols, *order_cols)
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .withColumn("_pid", F.shiftright(F.col("_mid"), _ID_BITS))
-    )
-
-    local_w = Window.partitionBy("_pid", *keys).orderBy("_mid")
+    sk_type = staged.schema["_sk"].dataType
+    staged = staged.withColumn("_rg", range_of(F.col("_sk"), _bounds(staged, "_sk", n), sk_type))
+
+    local_w = Window.partitionBy("_rg", *keys).orderBy("_sk")
     running = local_w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = ranged.withColumn("_lseq", F.row_number().over(local_w))
+    local = staged.withColumn("_lseq", F.row_number().over(local_w))
     for name in sums:
         local = local.withColumn(f"_ls_{name}", F.sum(f"_sv_{name}").over(running))
     for name in maxes:
@@ -74,22 +114,22 @@ def keyed_scan(
     part_aggs = [F.count(F.lit(1)).alias("_pn")]
     part_aggs += [F.sum(f"_sv_{name}").alias(f"_ps_{name}") for name in sums]
     part_aggs += [F.max(f"_sv_{name}").alias(f"_ps_{name}") for name in maxes]
-    part_aggs += [F.max_by(F.col(column), F.col("_mid")).alias(f"_pl_{name}") for name, column in lags.items()]
-    per_part = ranged.groupBy("_pid", *keys).agg(*part_aggs)
-    carry_w = Window.partitionBy(*keys).orderBy("_pid")
+    part_aggs += [F.max_by(F.col(column), F.col("_sk")).alias(f"_pl_{name}") for name, column in lags.items()]
+    per_range = staged.groupBy("_rg", *keys).agg(*part_aggs)
+    carry_w = Window.partitionBy(*keys).orderBy("_rg")
     before = carry_w.rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_part.select(
-        "_pid",
+    carry = per_range.select(
+        "_rg",
         *keys,
         F.sum("_pn").over(before).alias("_cn"),
         *[F.sum(f"_ps_{name}").over(before).alias(f"_cs_{name}") for name in sums],
         *[F.max(f"_ps_{name}").over(before).alias(f"_cs_{name}") for name in maxes],
         *[F.lag(f"_pl_{name}").over(carry_w).alias(f"_cl_{name}") for name in lags],
     ).where(F.col("_cn").isNotNull())
-    # At most one row per range partition: broadcast is bounded by ``n``.
+    # At most one row per range: broadcast is bounded by ``n``.
     carry = F.broadcast(carry)
 
-    cond = [local["_pid"] == carry["_pid"]] + [local[k].eqNullSafe(carry[k]) for k in keys]
+    cond = [local["_rg"] == carry["_rg"]] + [local[k].eqNullSafe(carry[k]) for k in keys]
     joined = local.join(carry, cond, "left")
     out_cols = [local[c] for c in df.columns]
     out_cols.append((local["_lseq"] + F.coalesce(carry["_cn"], F.lit(0))).alias(seq_col))

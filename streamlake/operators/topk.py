@@ -20,7 +20,8 @@ def top_ranked(df: DataFrame, group: Sequence[str], metric: str, k: int, rank_co
     table is at most k rows per group.
     """
     counts = df.groupBy(*group, metric).agg(F.count(F.lit(1)).alias("_c"))
-    scanned = keyed_scan(counts, list(group), [F.col(metric).desc()], sums={"_cum": F.col("_c")}, seq_col="_pos")
+    descending = F.negative(F.col(metric).cast("long"))
+    scanned = keyed_scan(counts, list(group), [descending], sums={"_cum": F.col("_c")}, seq_col="_pos")
     ranks = scanned.select(*group, metric, (F.col("_cum") - F.col("_c") + 1).cast("int").alias(rank_col)).where(
         F.col(rank_col) <= k
     )
