@@ -28,14 +28,24 @@ from streamlake.schemas import RECORD_SCHEMA
 _BLANK_LINE = r"^[ \t\r\n]*$"
 
 
-def record_array(line: Column, schema: T.StructType = RECORD_SCHEMA) -> Column:
-    """The records a line decodes to, as an array (empty for blank lines)."""
-    parsed = F.from_json(line, T.ArrayType(schema), {"mode": "PERMISSIVE"})
+def parse_records(line: Column, schema: T.StructType = RECORD_SCHEMA) -> Column:
+    """The line parsed as an array of records; null when it is blank or not valid JSON."""
+    return F.from_json(line, T.ArrayType(schema), {"mode": "PERMISSIVE"})
+
+
+def records_of(line: Column, parsed: Column, schema: T.StructType = RECORD_SCHEMA) -> Column:
+    """The records a line decodes to, given its parse: empty for blank lines, one all-null
+    record for text that does not parse."""
     empty = F.array().cast(T.ArrayType(schema))
     all_null = F.array(F.lit(None).cast(schema))
     return F.when(line.rlike(_BLANK_LINE), empty).when(parsed.isNull(), all_null).otherwise(parsed)
 
 
+def record_array(line: Column, schema: T.StructType = RECORD_SCHEMA) -> Column:
+    """The records a line decodes to, as an array (empty for blank lines)."""
+    return records_of(line, parse_records(line, schema), schema)
+
+
 def decode_lines(
     lines: DataFrame,
     line_col: str = "line",
@@ -47,7 +57,10 @@ def decode_lines(
     ``keep`` defaults to every column of ``lines`` except the text itself.
     """
     keep = [c for c in lines.columns if c != line_col] if keep is None else list(keep)
-    exploded = lines.select(*keep, F.posexplode(record_array(F.col(line_col), schema)).alias("_pos", "_rec"))
+    # Parse in a projection of its own so each line is parsed once.
+    parsed = lines.select(*keep, F.col(line_col).alias("_line"), parse_records(F.col(line_col), schema).alias("_parsed"))
+    recs = records_of(F.col("_line"), F.col("_parsed"), schema)
+    exploded = parsed.select(*keep, F.posexplode(recs).alias("_pos", "_rec"))
     return exploded.select(
         *keep,
         (F.col("_pos") + 1).cast("int").alias("elem_no"),

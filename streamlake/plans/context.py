@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,12 +20,25 @@ POSITION = ("file_id", "line_no", "elem_no")
 
 
 class Landing:
-    """Tables of one landing zone, read from ``<folder>/<table>.parquet``."""
+    """Tables of one landing zone, read from ``<folder>/<table>.parquet``.
+
+    ``Landing.of`` keeps one instance per session and folder, so the derived
+    datasets are planned once and the small taken-files table is computed once.
+    """
+
+    _instances: dict[tuple[str, str], "Landing"] = {}
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
 
+    @classmethod
+    def of(cls, spark: SparkSession, folder: str) -> "Landing":
+        key = (spark.sparkContext.applicationId, folder)
+        if key not in cls._instances:
+            cls._instances[key] = cls(spark, folder)
+        return cls._instances[key]
+
     def table(self, name: str) -> DataFrame:
         return load(self.spark, self.folder, name)
 
@@ -59,8 +73,12 @@ class Landing:
 
     @cached_property
     def taken_files(self) -> DataFrame:
-        """Files the streams take: file_id, path, size_bytes, modified_at, stream settings, batch_id."""
-        return admitted_files(self.configs, self.files)
+        """Files the streams take: file_id, path, size_bytes, modified_at, stream settings, batch_id.
+
+        One row per taken file, so it is persisted for the jobs that join it to
+        the much larger lines table; lost blocks are recomputed from lineage.
+        """
+        return admitted_files(self.configs, self.files).persist(StorageLevel.MEMORY_AND_DISK)
 
     def taken_lines(self) -> DataFrame:
         """Lines of taken files with their stream, batch and landing time."""

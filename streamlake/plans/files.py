@@ -16,12 +16,12 @@ _BLANK = r"^\p{IsWhite_Space}*$"
 
 def file_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """Every landed object with its size in bytes and MiB (hidden, empty and nested ones too)."""
-    return with_sizes(Landing(spark, folder).files.select("path", "size_bytes"))
+    return with_sizes(Landing.of(spark, folder).files.select("path", "size_bytes"))
 
 
 def file_inventory_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per configured stream, enabled or not: files and bytes under its source folder."""
-    zone = Landing(spark, folder)
+    zone = Landing.of(spark, folder)
     under = files_under_sources(zone.files.select("path", "size_bytes"), zone.configs.select("stream_name", "source_path"))
     totals = under.groupBy("stream_name").agg(
         F.count(F.lit(1)).alias("n"), F.sum("size_bytes").alias("b")
@@ -39,7 +39,7 @@ def file_inventory_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def landing_volume_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """Files and bytes landing per stream per UTC hour, hidden and empty files included."""
-    zone = Landing(spark, folder)
+    zone = Landing.of(spark, folder)
     owned = assign_streams(zone.files, zone.configs.select("stream_name", "source_path"))
     return owned.groupBy("stream_name", F.date_trunc("hour", "modified_at").alias("hour_start")).agg(
         F.count(F.lit(1)).alias("n_files"), F.sum("size_bytes").cast("long").alias("n_bytes")
@@ -62,7 +62,7 @@ def content_fingerprints(lines: DataFrame) -> DataFrame:
 
 def duplicate_upload_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Non-empty files whose line sequences are identical: group size and the earliest copy."""
-    zone = Landing(spark, folder)
+    zone = Landing.of(spark, folder)
     prints = content_fingerprints(zone.lines).join(zone.files.select("file_id", "modified_at"), "file_id")
     key = ["n_lines", "h1", "h2"]
     groups = prints.groupBy(*key).agg(
@@ -74,7 +74,7 @@ def duplicate_upload_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_line_report(spark: SparkSession, folder: str) -> DataFrame:
     """Lines that repeat an earlier line of the same file exactly."""
-    lines = Landing(spark, folder).lines.where(~F.col("line").rlike(_BLANK))
+    lines = Landing.of(spark, folder).lines.where(~F.col("line").rlike(_BLANK))
     firsts = lines.groupBy("file_id", "line").agg(F.min("line_no").alias("first_line_no"), F.count(F.lit(1)).alias("n"))
     repeated = firsts.where(F.col("n") > 1).drop("n")
     return (
@@ -86,7 +86,7 @@ def duplicate_line_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_file_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Taken files linked by an equal record, grouped into connected clusters."""
-    recs = Landing(spark, folder).records.where(F.col("id").isNotNull() & F.col("timestamp").isNotNull())
+    recs = Landing.of(spark, folder).records.where(F.col("id").isNotNull() & F.col("timestamp").isNotNull())
     rec_key = F.xxhash64("id", "name", "value", "timestamp")
     holders = recs.select(
         rec_key.alias("k"), "id", "name", "value", "timestamp", "file_id"

@@ -19,7 +19,7 @@ SAMPLE_SEED = 17
 
 def name_normalization_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per canonical name: how many raw spellings map to it and how many records use them."""
-    named = Landing(spark, folder).named_records()
+    named = Landing.of(spark, folder).named_records()
     per_spelling = named.groupBy("canonical_name", "name").agg(F.count(F.lit(1)).alias("n"))
     return per_spelling.groupBy("canonical_name").agg(
         F.count(F.lit(1)).alias("n_variants"), F.sum("n").cast("long").alias("n_records")
@@ -28,7 +28,7 @@ def name_normalization_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_name_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per UTC day and measure: records, values, min, max, mean and sample deviation."""
-    named = Landing(spark, folder).named_records().where(F.col("timestamp").isNotNull())
+    named = Landing.of(spark, folder).named_records().where(F.col("timestamp").isNotNull())
     return named.groupBy(F.to_date("timestamp").alias("day"), "canonical_name").agg(
         F.count(F.lit(1)).alias("n_records"),
         F.count("value").alias("n_values"),
@@ -41,7 +41,7 @@ def daily_name_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_values_per_day(spark: SparkSession, folder: str) -> DataFrame:
     """The five highest readings of each UTC day, ties kept."""
-    recs = Landing(spark, folder).records.where(F.col("value").isNotNull() & F.col("timestamp").isNotNull())
+    recs = Landing.of(spark, folder).records.where(F.col("value").isNotNull() & F.col("timestamp").isNotNull())
     dated = recs.withColumn("day", F.to_date("timestamp"))
     top = top_ranked(dated, ["day"], "value", 5)
     return top.select("day", "rank", *POSITION, "id", "name", "value", "timestamp")
@@ -49,7 +49,7 @@ def top_values_per_day(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_names_per_day(spark: SparkSession, folder: str) -> DataFrame:
     """The ten most reported measures of each UTC day, ties kept."""
-    named = Landing(spark, folder).named_records().where(F.col("timestamp").isNotNull())
+    named = Landing.of(spark, folder).named_records().where(F.col("timestamp").isNotNull())
     counts = named.groupBy(F.to_date("timestamp").alias("day"), "canonical_name").agg(
         F.count(F.lit(1)).alias("n_records")
     )
@@ -58,7 +58,7 @@ def top_names_per_day(spark: SparkSession, folder: str) -> DataFrame:
 
 def sliding_window_value_sums(spark: SparkSession, folder: str) -> DataFrame:
     """Per measure, one-hour windows every 15 minutes: record count and value total."""
-    named = Landing(spark, folder).named_records().where(F.col("timestamp").isNotNull())
+    named = Landing.of(spark, folder).named_records().where(F.col("timestamp").isNotNull())
     win = F.window("timestamp", "1 hour", "15 minutes")
     return named.groupBy("canonical_name", win.alias("w")).agg(
         F.count(F.lit(1)).alias("n_records"), F.sum(F.col("value").cast("long")).alias("total_value")
@@ -67,7 +67,7 @@ def sliding_window_value_sums(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_distinct_ids_per_day(spark: SparkSession, folder: str) -> DataFrame:
     """Per UTC day: exact record count and a HyperLogLog++ estimate of distinct ids (1% rsd)."""
-    recs = Landing(spark, folder).records.where(F.col("id").isNotNull() & F.col("timestamp").isNotNull())
+    recs = Landing.of(spark, folder).records.where(F.col("id").isNotNull() & F.col("timestamp").isNotNull())
     return recs.groupBy(F.to_date("timestamp").alias("day")).agg(
         F.count(F.lit(1)).alias("n_records"), F.approx_count_distinct("id", 0.01).cast("double").alias("est_ids")
     )
@@ -75,7 +75,7 @@ def approx_distinct_ids_per_day(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Per measure: value count and approximate 50th, 90th and 99th percentiles."""
-    named = Landing(spark, folder).named_records().where(F.col("value").isNotNull())
+    named = Landing.of(spark, folder).named_records().where(F.col("value").isNotNull())
     q = F.percentile_approx("value", [0.5, 0.9, 0.99], ACCURACY)
     return named.groupBy("canonical_name").agg(F.count(F.lit(1)).alias("n_values"), q.alias("q")).select(
         "canonical_name", "n_values", *[F.col("q")[i].cast("double").alias(n) for i, n in enumerate(("p50", "p90", "p99"))]
@@ -84,7 +84,7 @@ def approx_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def arrival_lag_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """Per stream: approximate percentiles of landing time minus event time, in seconds."""
-    recs = Landing(spark, folder).records.where(F.col("timestamp").isNotNull())
+    recs = Landing.of(spark, folder).records.where(F.col("timestamp").isNotNull())
     lag = seconds_between(F.col("modified_at"), F.col("timestamp"))
     q = F.percentile_approx(lag, [0.5, 0.9, 0.99], ACCURACY)
     return recs.groupBy("stream_name").agg(F.count(F.lit(1)).alias("n_records"), q.alias("q")).select(
@@ -99,7 +99,7 @@ def sampled_record_preview(spark: SparkSession, folder: str) -> DataFrame:
     independent draw per record that gives the same sample however the data is
     partitioned or recomputed.
     """
-    recs = Landing(spark, folder).records
+    recs = Landing.of(spark, folder).records
     draw = F.xxhash64(*POSITION, F.lit(SAMPLE_SEED)).bitwiseAND(F.lit((1 << 53) - 1)) / F.lit(float(1 << 53))
     return recs.where(draw < SAMPLE_RATE).select("stream_name", *POSITION, "id", "name", "value", "timestamp")
 
@@ -134,5 +134,5 @@ def daily_volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
     Landing volume follows a weekly rhythm, so each day is forecast by the
     same weekday of the last observed week.
     """
-    history, _first, last = daily_landing_counts(Landing(spark, folder))
+    history, _first, last = daily_landing_counts(Landing.of(spark, folder))
     return seasonal_forecast(history, last)

@@ -20,7 +20,7 @@ EVENT_ORDER = ("timestamp", *ARRIVAL_ORDER)
 
 def id_activity_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per id: records, files, streams, first and last event time, and total value."""
-    recs = Landing(spark, folder).records.where(F.col("id").isNotNull())
+    recs = Landing.of(spark, folder).records.where(F.col("id").isNotNull())
     # First per (id, file): files belong to one stream, so this level is exact
     # for both distinct counts and already much smaller than the records.
     per_file = recs.groupBy("id", "file_id", "stream_name").agg(
@@ -49,20 +49,20 @@ def latest_records(recs: DataFrame) -> DataFrame:
 
 def latest_value_per_id(spark: SparkSession, folder: str) -> DataFrame:
     """Each id's latest reading by event time; among equal times the later-landed one."""
-    recs = Landing(spark, folder).records.where(F.col("id").isNotNull() & F.col("timestamp").isNotNull())
+    recs = Landing.of(spark, folder).records.where(F.col("id").isNotNull() & F.col("timestamp").isNotNull())
     return latest_records(recs)
 
 
 def running_totals_per_id(spark: SparkSession, folder: str) -> DataFrame:
     """Per id in event-time order: sequence number and cumulative value of each record."""
-    recs = Landing(spark, folder).records.where(F.col("id").isNotNull() & F.col("timestamp").isNotNull())
+    recs = Landing.of(spark, folder).records.where(F.col("id").isNotNull() & F.col("timestamp").isNotNull())
     scanned = running_totals(recs, ["id"], EVENT_ORDER)
     return scanned.select(*POSITION, "id", "timestamp", F.col("seq_no").cast("long"), "running_total")
 
 
 def id_value_history(spark: SparkSession, folder: str) -> DataFrame:
     """Versions of each id's value per measure: one row per run of equal readings."""
-    zone = Landing(spark, folder)
+    zone = Landing.of(spark, folder)
     recs = zone.named_records().where(
         F.col("id").isNotNull() & F.col("value").isNotNull() & F.col("timestamp").isNotNull()
     )
@@ -71,7 +71,7 @@ def id_value_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def session_windows_per_id(spark: SparkSession, folder: str) -> DataFrame:
     """Each id's activity sessions, split where 30 or more minutes pass without a record."""
-    recs = Landing(spark, folder).records.where(F.col("id").isNotNull() & F.col("timestamp").isNotNull())
+    recs = Landing.of(spark, folder).records.where(F.col("id").isNotNull() & F.col("timestamp").isNotNull())
     return activity_sessions(recs, ["id"], EVENT_ORDER).select(
         "id", "session_start", "session_end", F.col("n_records").cast("long")
     )
@@ -79,7 +79,7 @@ def session_windows_per_id(spark: SparkSession, folder: str) -> DataFrame:
 
 def heavy_hitter_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Per stream, ids holding at least 1% of its records (null ids count in the total)."""
-    recs = Landing(spark, folder).records
+    recs = Landing.of(spark, folder).records
     per_id = recs.groupBy("stream_name", "id").agg(F.count(F.lit(1)).alias("n_records"))
     totals = per_id.groupBy("stream_name").agg(F.sum("n_records").alias("n_total"))
     joined = per_id.where(F.col("id").isNotNull()).join(totals, "stream_name")
@@ -91,7 +91,7 @@ def approx_heavy_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Ids with at least 1% of all records, found in one pass with at most 2000 counters
     per task; estimates undercount by under 0.05% of all records."""
     k = 2000
-    summary, n = frequent_items(Landing(spark, folder).records, "id", k=k)
+    summary, n = frequent_items(Landing.of(spark, folder).records, "id", k=k)
     threshold = (HEAVY_SHARE - 1.0 / (k + 1)) * n
     return summary.where(F.col("est_count") >= F.lit(threshold)).select(
         F.col("key").alias("id"), F.col("est_count").cast("long").alias("est_records")
@@ -100,7 +100,7 @@ def approx_heavy_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def value_outlier_flags(spark: SparkSession, folder: str) -> DataFrame:
     """Readings more than five MADs from the median of their id and measure."""
-    zone = Landing(spark, folder)
+    zone = Landing.of(spark, folder)
     recs = zone.named_records().where(F.col("id").isNotNull() & F.col("value").isNotNull())
     keys = ["id", "canonical_name"]
     stats = median_and_mad(recs, keys, "value").where((F.col("n") >= OUTLIER_MIN_RECORDS) & (F.col("mad") > 0))
@@ -110,5 +110,5 @@ def value_outlier_flags(spark: SparkSession, folder: str) -> DataFrame:
 
 def dedup_exact_records(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct records per stream (nulls equal to nulls) with how many copies arrived."""
-    recs = Landing(spark, folder).records
+    recs = Landing.of(spark, folder).records
     return recs.groupBy("stream_name", "id", "name", "value", "timestamp").agg(F.count(F.lit(1)).alias("n_copies"))
