@@ -31,9 +31,9 @@ def value_versions(df: DataFrame, keys: Sequence[str], order: Sequence[str], ts:
     Columns: keys, version_no, value, valid_from (first timestamp of the run),
     valid_to (valid_from of the next run, null for the last) and n_records.
     """
-    with_prev = keyed_scan(df, keys, order, lags={"_prev": value}, seq_col="_seq")
+    with_prev = keyed_scan(df, keys, order, lags={"_prev": value}, seq_col="_seq", keep_ranges="_rg1")
     starts = with_prev.withColumn("_start", (F.col("_prev").isNull() | (F.col("_prev") != F.col(value))).cast("long"))
-    numbered = keyed_scan(starts, keys, ["_seq"], sums={"version_no": F.col("_start")}, seq_col="_seq2")
+    numbered = keyed_scan(starts, keys, ["_seq"], sums={"version_no": F.col("_start")}, seq_col="_seq2", ranges="_rg1")
     versions = numbered.groupBy(*keys, "version_no").agg(
         F.min_by(F.col(value), F.col("_seq")).alias(value),
         F.min_by(F.col(ts), F.col("_seq")).alias("valid_from"),
@@ -52,10 +52,10 @@ def activity_sessions(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     ``gap_minutes``.  Columns: keys, session_start, session_end (last record plus the gap),
     n_records."""
     gap_us = gap_minutes * 60 * 1_000_000
-    with_prev = keyed_scan(df, keys, order, lags={"_prev_ts": ts}, seq_col="_seq")
+    with_prev = keyed_scan(df, keys, order, lags={"_prev_ts": ts}, seq_col="_seq", keep_ranges="_rg1")
     new = F.col("_prev_ts").isNull() | ((F.unix_micros(F.col(ts)) - F.unix_micros(F.col("_prev_ts"))) >= gap_us)
     flagged = with_prev.withColumn("_start_ts", F.when(new, F.col(ts)))
-    tagged = keyed_scan(flagged, keys, ["_seq"], maxes={"session_start": F.col("_start_ts")}, seq_col="_seq2")
+    tagged = keyed_scan(flagged, keys, ["_seq"], maxes={"session_start": F.col("_start_ts")}, seq_col="_seq2", ranges="_rg1")
     return tagged.groupBy(*keys, "session_start").agg(
         (F.max(ts) + F.expr(f"INTERVAL {gap_minutes} MINUTES")).alias("session_end"),
         F.count(F.lit(1)).alias("n_records"),

@@ -79,6 +79,8 @@ def keyed_scan(
     lags: dict[str, str] | None = None,
     seq_col: str = "seq",
     num_partitions: int | None = None,
+    ranges: str | None = None,
+    keep_ranges: str | None = None,
 ) -> DataFrame:
     """Add, per key in ascending ``order`` (a total order within each key):
 
@@ -88,6 +90,11 @@ def keyed_scan(
     * for each ``name: expr`` in ``maxes``, the running maximum of ``expr``;
     * for each ``name: column`` in ``lags``, that column's value on the
       previous row of the key (null on the key's first row).
+
+    ``keep_ranges`` names a column to keep each row's range in.  A later scan of
+    the output over the same keys, in an order consistent with this one, can pass
+    it as ``ranges``: it then skips sampling, and since its input is already
+    partitioned by (range, key) it needs no shuffle either.
     """
     sums = dict(sums or {})
     maxes = dict(maxes or {})
@@ -98,8 +105,11 @@ def keyed_scan(
     staged = df.withColumn("_sk", sort_key(df, [F.col(k) for k in keys] + _cols(order)))
     for name, expr in {**sums, **maxes}.items():
         staged = staged.withColumn(f"_sv_{name}", expr)
-    sk_type = staged.schema["_sk"].dataType
-    staged = staged.withColumn("_rg", range_of(F.col("_sk"), _bounds(staged, "_sk", n), sk_type))
+    if ranges is not None:
+        staged = staged.withColumn("_rg", F.col(ranges))
+    else:
+        sk_type = staged.schema["_sk"].dataType
+        staged = staged.withColumn("_rg", range_of(F.col("_sk"), _bounds(staged, "_sk", n), sk_type))
 
     local_w = Window.partitionBy("_rg", *keys).orderBy("_sk")
     running = local_w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -131,7 +141,9 @@ def keyed_scan(
 
     cond = [local["_rg"] == carry["_rg"]] + [local[k].eqNullSafe(carry[k]) for k in keys]
     joined = local.join(carry, cond, "left")
-    out_cols = [local[c] for c in df.columns]
+    out_cols = [local[c] for c in df.columns if c != keep_ranges]
+    if keep_ranges:
+        out_cols.append(local["_rg"].alias(keep_ranges))
     out_cols.append((local["_lseq"] + F.coalesce(carry["_cn"], F.lit(0))).alias(seq_col))
     for name in sums:
         carried = carry[f"_cs_{name}"]

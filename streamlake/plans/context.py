@@ -93,9 +93,11 @@ class Landing:
         stream_name, batch_id, modified_at.
         """
         decoded = decode_lines(self.taken_lines(), keep=["file_id", "line_no", "stream_name", "batch_id", "modified_at"])
+        # Most jobs start from these records, so they are decoded once per session and
+        # kept in memory, spilling to disk when they do not fit.
         return decoded.select(
             "file_id", "line_no", "elem_no", "id", "name", "value", "timestamp", "stream_name", "batch_id", "modified_at"
-        )
+        ).persist(StorageLevel.MEMORY_AND_DISK)
 
     def named_records(self) -> DataFrame:
         """Decoded records with a non-null name and its canonical spelling."""

@@ -60,9 +60,16 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the session defaults the jobs depend on and ship the package to workers."""
+    """Apply the session defaults the jobs depend on and ship the package to workers.
+
+    A file stream resolves the files of each micro-batch with one listing task
+    per file by default; a few tasks per core do the same work without
+    scheduling thousands of tiny tasks per batch.
+    """
     for key, value in SESSION_DEFAULTS.items():
         spark.conf.set(key, value)
+    cores = spark.sparkContext.defaultParallelism
+    spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", str(max(8, 4 * cores)))
     ship_package(spark)
     return spark
 
