@@ -90,15 +90,16 @@ class Landing:
         """Decoded records of taken files.
 
         Columns: file_id, line_no, elem_no, id, name, value, timestamp,
-        stream_name, batch_id, modified_at.
+        stream_name, batch_id, modified_at, canonical_name.
         """
         decoded = decode_lines(self.taken_lines(), keep=["file_id", "line_no", "stream_name", "batch_id", "modified_at"])
         # Most jobs start from these records, so they are decoded once per session and
         # kept in memory, spilling to disk when they do not fit.
-        return decoded.select(
+        columns = decoded.select(
             "file_id", "line_no", "elem_no", "id", "name", "value", "timestamp", "stream_name", "batch_id", "modified_at"
-        ).persist(StorageLevel.MEMORY_AND_DISK)
+        )
+        return canonical_names(columns).persist(StorageLevel.MEMORY_AND_DISK)
 
     def named_records(self) -> DataFrame:
-        """Decoded records with a non-null name and its canonical spelling."""
-        return canonical_names(self.records.where(F.col("name").isNotNull()))
+        """Decoded records with a non-null name (and so a canonical spelling)."""
+        return self.records.where(F.col("name").isNotNull())
