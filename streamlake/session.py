@@ -83,13 +83,25 @@ def build_session(app_name: str = "streamlake", master: str | None = None, extra
     return builder.getOrCreate()
 
 
+_local_roots: dict[str, str] = {}
+
+
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared working folder, named by ``spark.checkpoint.dir``."""
+    """The cluster's shared working folder, named by ``spark.checkpoint.dir``.
+
+    Only a single-machine session (``local`` master) without the setting gets a
+    folder of its own, since there the driver's disk is every executor's disk.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; it must name a folder every executor can reach")
+        sc = spark.sparkContext
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; it must name a folder every executor can reach")
+        if sc.applicationId not in _local_roots:
+            _local_roots[sc.applicationId] = tempfile.mkdtemp(prefix="streamlake-")
+        root = _local_roots[sc.applicationId]
     return root.rstrip("/")
 
 
