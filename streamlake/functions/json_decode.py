@@ -68,10 +68,20 @@ def decode_lines(
     )
 
 
+_ARRAY_LINE = r"^[ \t\r\n]*\["
+
+
 def top_level_keys(line: Column) -> Column:
     """Per decoded object of a line, its top-level keys as written; null for invalid JSON.
 
-    An array line gives one key list per element, an object line one list.
+    An array line gives one key list per element, an object line one list (of
+    the object the line starts with).  Unlike a struct schema, a map schema is
+    not applied to a lone object through an array, so the two shapes are
+    parsed separately.
     """
-    as_maps = F.from_json(line, T.ArrayType(T.MapType(T.StringType(), T.StringType())), {"mode": "PERMISSIVE"})
-    return F.transform(as_maps, lambda m: F.map_keys(m))
+    text = T.MapType(T.StringType(), T.StringType())
+    as_array = F.from_json(line, T.ArrayType(text), {"mode": "PERMISSIVE"})
+    as_object = F.from_json(line, text, {"mode": "PERMISSIVE"})
+    return F.when(line.rlike(_ARRAY_LINE), F.transform(as_array, lambda m: F.map_keys(m))).when(
+        as_object.isNotNull(), F.array(F.map_keys(as_object))
+    )
