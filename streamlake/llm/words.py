@@ -92,13 +92,14 @@ class Words:
         return np.repeat(self.first[1:], self.counts)
 
 
-def slices(batch: pa.RecordBatch, column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of whole rows with about ``limit`` bytes of text each."""
+def slices(batch: pa.RecordBatch, column: str = "text", rows: int = 1 << 14) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of at most ``rows`` whole rows with about ``SLICE_BYTES`` of text each."""
     lengths = np.asarray(
         pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
     )
-    part = np.cumsum(lengths.astype(np.int64)) // limit
-    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), batch.num_rows]
+    part = np.cumsum(lengths.astype(np.int64)) // SLICE_BYTES
+    cuts = np.union1d(np.flatnonzero(np.diff(part)) + 1, np.append(np.arange(0, batch.num_rows, rows), batch.num_rows))
+    cuts = [int(x) for x in cuts]
     for a, b in zip(cuts[:-1], cuts[1:]):
         if b > a:
             yield batch.slice(a, b - a)
