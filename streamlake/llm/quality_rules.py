@@ -86,7 +86,7 @@ def with_counts(docs: DataFrame) -> DataFrame:
         return same[0] | same[1]
 
     places = F.sort_array(F.transform(F.filter("placed", repeats), lambda x: x["place"]))
-    return (
+    counted = (
         docs.withColumn("words", F.array_remove(F.split(text, SPACE), ""))
         .withColumn("n_words", F.size("words").cast("long"))
         .withColumn("word_chars", _length_without(text, SPACE))
@@ -103,6 +103,10 @@ def with_counts(docs: DataFrame) -> DataFrame:
         .withColumn("n_repeat_words", F.coalesce(_covered_words(places, REPEAT_WINDOW), F.lit(0)))
         .drop("placed")
     )
+    # Filters on the counts would be planned below this point with every count written out in
+    # them many times over; a generator keeps them above it.
+    others = [c for c in docs.columns if c != "text"]
+    return counted.select(*others, F.inline(F.array(F.struct(*COUNTS, "n_lines", "n_capitals"))))
 
 
 def _fails_base() -> Column:
