@@ -10,10 +10,12 @@ is at most ``(1 - t) / (1 + t)`` of their joint size.  By the pigeonhole princip
 sets then agree in the other segments.  Sketches are joined on equal segments within a band
 of set sizes, and the pairs found that way are verified on the sets themselves.
 
-* ``SEGMENTS`` segments are kept.  Up to about 380 shingles that makes a shared one certain.
-  Of longer sets about half of all segments agree, so by Hoeffding's bound a link shares
-  fewer of the kept ones than required with a probability below ``MISSED``.
+* The first ``SEGMENTS`` segments are kept, which is all of them up to 255 shingles.  Of longer
+  sets' differences only a part falls there; by Hoeffding's bound it exceeds what is allowed for
+  with a probability below ``MISSED``.
 * Each set is joined on its rarest segments only, as many as a link needs to share one.
+* Segments that a set shares with no other differ in each of its pairs.  If two sets have more
+  of them than a link allows, the pair is never made.
 * Within a segment's bucket every class is first paired with one pivot only.  After the
   links found so far are merged, only classes of different groups are paired.
 """
@@ -34,9 +36,10 @@ from streamlake.operators.components import connected_components
 
 SHINGLE = 5
 THRESHOLD_PERCENT = 80
-SEGMENTS = 96
-# Accepted probability that a link shares fewer kept segments than it is expected to.
-MISSED = 1e-15
+SEGMENTS = 128
+# Accepted probability that linked sets differ in more of the kept segments than allowed for.
+MISSED = 1e-12
+SLACK = math.sqrt(SEGMENTS * math.log(1 / MISSED) / 2)
 # Bytes kept of each shingle hash when two sets are compared.
 HASH_BYTES = 5
 
@@ -51,25 +54,33 @@ def _shingle_sets(words: Words, size: int) -> list[np.ndarray]:
     return sets
 
 
-def _sketch(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, list[int], list[int]]:
+def _sketch(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, list[int], list[int], list[int]]:
     """The kept segments of one set in each size band it belongs to.
 
-    The lowest bit of a segment is that of its band's number.  By that bit: how many segments
-    are kept, and how many of them may differ between linked sets.
+    The lowest bit of a segment is that of its band's number, the next seven are its place.  By
+    band bit: two masks of the places kept, how many segments the whole sketch has, and how many
+    of the kept ones may differ between linked sets.
     """
-    n, segments, kept, spare = len(shingles), [], [0, 0], [0, 0]
-    differing = n * (100 - percent) // percent
+    n, segments, masks, parts, spare = len(shingles), [], [0] * 4, [1, 1], [0, 0]
     band = n.bit_length() - 1
     for b in (band, band - 1) if n * percent < (100 << band) and band else (band,):
-        parts = max(64, 3 << b >> 1)
-        part = ((shingles >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
-        first = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
-        k = min(SEGMENTS, len(first))
-        likely = k * (1 - differing / len(first)) - math.sqrt(k * math.log(1 / MISSED) / 2)
-        kept[b & 1], spare[b & 1] = k, k - max(1, k - differing, int(likely))
-        parity = np.bitwise_xor.reduceat(mix(shingles), first)[:k] ^ mix(part[first[:k]] * np.uint64(64) + np.uint64(b))
-        segments.append(mix(parity) & ~np.uint64(1) | np.uint64(b & 1))
-    return np.concatenate(segments), kept, spare
+        m = max(64, 1 << b)
+        place = ((shingles >> np.uint64(32)) * np.uint64(m)) >> np.uint64(32)
+        first = np.flatnonzero(np.append(True, place[1:] != place[:-1]))
+        parity = np.bitwise_xor.reduceat(mix(shingles), first)
+        kept = np.searchsorted(place[first], SEGMENTS)
+        place, parity = place[first[:kept]], parity[:kept]
+        tag = place << np.uint64(1) | np.uint64(b & 1)
+        segments.append(mix(parity ^ mix(place * np.uint64(64) + np.uint64(b))) & ~np.uint64(255) | tag)
+        side = b & 1
+        for half in (0, 1):
+            bits = place[place >> np.uint64(6) == half] & np.uint64(63)
+            masks[2 * side + half] = int(np.bitwise_or.reduce(np.uint64(1) << bits, initial=np.uint64(0)).astype(np.int64))
+        differing = n * (100 - percent) / percent
+        if m > SEGMENTS:
+            differing = min(differing, SEGMENTS * -math.expm1(-differing / m) + SLACK)
+        parts[side], spare[side] = m, int(differing)
+    return np.concatenate(segments), masks, parts, spare
 
 
 def _describe(batches: Iterator[pa.RecordBatch], size: int, percent: int, sketches: bool) -> Iterator[pa.RecordBatch]:
@@ -84,12 +95,12 @@ def _describe(batches: Iterator[pa.RecordBatch], size: int, percent: int, sketch
             "print": pa.array(prints.view(np.int64)),
         }
         if sketches:
-            made = [_sketch(s, percent) if len(s) else (s, [0, 0], [0, 0]) for s in sets]
+            made = [_sketch(s, percent) if len(s) else (s, [], [], []) for s in sets]
             ends = np.cumsum([0, *(len(m[0]) for m in made)]).astype(np.int32)
             values = np.concatenate([m[0] for m in made]).view(np.int64)
             columns["segments"] = pa.ListArray.from_arrays(pa.array(ends), pa.array(values))
-            columns["kept"] = pa.array([m[1] for m in made], pa.list_(pa.int32()))
-            columns["spare"] = pa.array([m[2] for m in made], pa.list_(pa.int32()))
+            for k, name in enumerate(("masks", "parts", "spare"), 1):
+                columns[name] = pa.array([m[k] for m in made], pa.list_(pa.int64()))
         yield pa.RecordBatch.from_pydict(columns)
 
 
@@ -113,29 +124,48 @@ def _common(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array([int((s[1:] == s[:-1]).sum()) for s in both], pa.int64())
 
 
-def _sizes_fit(a: Column, b: Column, percent: int) -> Column:
-    return F.least(a, b) * 100 >= F.greatest(a, b) * percent
+def _may_link(a: Column, b: Column, percent: int) -> Column:
+    """Whether two sets' sizes and unshared segments leave room for a link."""
+    smaller, larger = F.least(a["n_shingles"], b["n_shingles"]), F.greatest(a["n_shingles"], b["n_shingles"])
+    differing = (smaller + larger) * (100 - percent) / (100 + percent)
+    in_kept = F.lit(SLACK) - F.expm1(-differing / a["parts"]) * SEGMENTS
+    allowed = F.when(a["parts"] > SEGMENTS, F.least(differing, in_kept)).otherwise(differing)
+    unshared = sum(F.bit_count(a[half].bitwiseOR(b[half])) for half in ("own_low", "own_high"))
+    return (smaller * 100 >= larger * percent) & (unshared <= allowed)
+
+
+def _pair(one: Column, other: Column) -> list[Column]:
+    """Two sets as (a, b, n_a, n_b) with the smaller row key first."""
+    a, b = F.least(one, other), F.greatest(one, other)
+    return [a["row"].alias("a"), b["row"].alias("b"), a["n_shingles"].alias("n_a"), b["n_shingles"].alias("n_b")]
 
 
 def _rare_segments(classes: DataFrame) -> DataFrame:
-    """Of each class the segments to join on: (segment, row, n_shingles).
+    """Of each class the segments to join on: (segment, set).
 
     Linked sets differ in at most ``spare`` of their kept segments.  With all segments in one
     order, rarest first, they must then share one of their first ``spare + 1``.  Segments that
     no other class has come first, so a class with too many of its own drops out, and a
     passage that many documents quote is hardly ever joined on.
     """
-    band = F.col("segment").bitwiseAND(1).cast("int")
-    segments = classes.select("row", "n_shingles", "kept", "spare", F.explode("segments").alias("segment"))
+    segments = classes.select("row", "n_shingles", "masks", "parts", "spare", F.explode("segments").alias("segment"))
     common = segments.groupBy("segment").agg(F.count("*").alias("holders")).where("holders > 1")
+    band = F.col("segment").bitwiseAND(1).cast("int")
+    place = F.shiftright("segment", 1).bitwiseAND(127)
     mine = Window.partitionBy("row", "band")
+
+    def own(half: int) -> Column:
+        """Kept places of this half whose segment no other class has."""
+        bit = F.expr("shiftleft(1L, cast(place & 63 as int))")
+        shared = F.bit_or(F.when(F.shiftright("place", 6) == half, bit).otherwise(F.lit(0).cast("long"))).over(mine)
+        return F.col("masks")[F.col("band") * 2 + half].bitwiseAND(F.bitwise_not(shared))
+
     return (
         segments.join(common, "segment")
-        .withColumn("band", band)
-        .withColumn("own", F.col("kept")[F.col("band")] - F.count("*").over(mine))
-        .withColumn("place", F.row_number().over(mine.orderBy("holders", "segment")))
-        .where(F.col("place") + F.col("own") <= F.col("spare")[F.col("band")] + 1)
-        .select("segment", "row", "n_shingles")
+        .withColumns({"band": band, "place": place})
+        .withColumns({"own_low": own(0), "own_high": own(1), "nth": F.row_number().over(mine.orderBy("holders", "segment"))})
+        .where(F.col("nth") + F.bit_count("own_low") + F.bit_count("own_high") <= F.col("spare")[F.col("band")] + 1)
+        .select("segment", F.struct("row", "n_shingles", "own_low", "own_high", F.col("parts")[F.col("band")].alias("parts")).alias("set"))
         .checkpoint()
     )
 
@@ -167,9 +197,9 @@ def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE, percent: int = T
     ready(docs)
     texts = docs.select(docs["doc_id"].cast("long").alias("doc_id"), row_key(docs).alias("row"), "text")
     narrow = "doc_id long, row long, n_shingles long, print long"
-    sketch = ["segments", "kept", "spare"]
+    sketch = ["segments", "masks", "parts", "spare"]
     described = texts.mapInArrow(
-        lambda b: _describe(b, size, percent, True), narrow + ", segments array<long>, kept array<int>, spare array<int>"
+        lambda b: _describe(b, size, percent, True), narrow + ", " + ", ".join(f"{c} array<long>" for c in sketch)
     )
     classes = (
         described.where("n_shingles > 0")
@@ -178,14 +208,10 @@ def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE, percent: int = T
         .checkpoint()
     )
     members = _rare_segments(classes)
-    pivots = members.groupBy("segment").agg(F.count("*").alias("n"), F.min(F.struct("row", "n_shingles")).alias("pivot"))
+    pivots = members.groupBy("segment").agg(F.count("*").alias("n"), F.min("set").alias("pivot"))
     members = members.join(pivots.where("n > 1").drop("n"), "segment").checkpoint()
-    fit = _sizes_fit(F.col("n_shingles"), F.col("pivot.n_shingles"), percent)
-    stars = (
-        members.where((F.col("row") != F.col("pivot.row")) & fit)
-        .select(F.col("pivot.row").alias("a"), F.col("row").alias("b"), F.col("pivot.n_shingles").alias("n_a"), F.col("n_shingles").alias("n_b"))
-        .distinct()
-    )
+    stars = members.where((F.col("set.row") != F.col("pivot.row")) & _may_link(F.col("pivot"), F.col("set"), percent))
+    stars = stars.select(*_pair(F.col("pivot"), F.col("set"))).distinct()
     links = _verified(stars, texts, size, percent).checkpoint()
     links = links.unionByName(_links_between_groups(members, links, texts, size, percent)).checkpoint()
     groups = connected_components(links, "a", "b").withColumnsRenamed({"vertex": "row", "component": "group"})
@@ -210,25 +236,20 @@ def _links_between_groups(members: DataFrame, links: DataFrame, texts: DataFrame
     bucket of one large group makes no pairs however many classes it holds.
     """
     groups = connected_components(links, "a", "b").withColumnsRenamed({"vertex": "row", "component": "group"})
-    placed = members.select("segment", "row", "n_shingles").join(groups, "row", "left")
-    placed = placed.withColumn("group", F.coalesce("group", "row")).checkpoint()
+    placed = members.select("segment", "set", F.col("set.row").alias("row")).join(groups, "row", "left")
+    placed = placed.withColumn("group", F.coalesce("group", "row")).drop("row").checkpoint()
     main = (
-        placed.groupBy("segment", "group").count().groupBy("segment")
+        placed.groupBy("segment", "group")
+        .count()
+        .groupBy("segment")
         .agg(F.max_by("group", F.struct("count", "group")).alias("main"), F.count("*").alias("groups"))
         .where("groups > 1")
     )
     mixed = placed.join(main.select("segment", "main"), "segment")
-    others = mixed.where("group != main").select("segment", F.col("row").alias("a"), F.col("n_shingles").alias("n_a"), F.col("group").alias("group_a"))
-    rest = mixed.select("segment", "main", F.col("row").alias("b"), F.col("n_shingles").alias("n_b"), F.col("group").alias("group_b"))
-    apart = (F.col("group_b") == F.col("main")) | (F.col("group_a") < F.col("group_b"))
-    pairs = others.join(rest, "segment").where(apart & _sizes_fit(F.col("n_a"), F.col("n_b"), percent))
-    ordered = pairs.select(
-        F.least("a", "b").alias("a"),
-        F.greatest("a", "b").alias("b"),
-        F.when(F.col("a") < F.col("b"), F.col("n_a")).otherwise(F.col("n_b")).alias("n_a"),
-        F.when(F.col("a") < F.col("b"), F.col("n_b")).otherwise(F.col("n_a")).alias("n_b"),
-    )
-    return _verified(ordered.distinct(), texts, size, percent)
+    others = mixed.where("group != main").select("segment", F.col("set").alias("other"), F.col("group").alias("other_group"))
+    apart = (F.col("group") == F.col("main")) | (F.col("other_group") < F.col("group"))
+    pairs = others.join(mixed, "segment").where(apart & _may_link(F.col("other"), F.col("set"), percent))
+    return _verified(pairs.select(*_pair(F.col("other"), F.col("set"))).distinct(), texts, size, percent)
 
 
 def shingle_similarity_groups(spark: SparkSession, folder: str) -> DataFrame:
