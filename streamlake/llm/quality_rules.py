@@ -36,20 +36,21 @@ SYMBOLS = r"[#*$%&|<>]+"
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
-def _percent(part: Column, whole: Column) -> Column:
-    return F.least(F.lit(100), F.floor(part * 100 / F.greatest(whole, F.lit(1)))).cast("int")
-
-
-# Level of each rule, from the counts of `with_counts`.
+# Each rule's level is 100 times the first expression over the second, at most 100.
 RULES = {
-    "symbols": _percent(F.col("n_symbols"), F.col("word_chars")),
-    "capitals": _percent(F.col("n_capitals"), F.col("word_chars")),
-    "repeated_lines": _percent(F.col("n_dup_lines"), F.col("n_lines")),
-    "repeated_words": _percent(F.col("n_repeat_words"), F.col("n_words")),
-    "word_length": _percent(F.col("word_chars"), F.col("n_words") * 20),
+    "symbols": ("n_symbols", "word_chars"),
+    "capitals": ("n_capitals", "word_chars"),
+    "repeated_lines": ("n_dup_lines", "n_lines"),
+    "repeated_words": ("n_repeat_words", "n_words"),
+    "word_length": ("word_chars", "n_words * 20"),
 }
 
 
+def _level(rule: str) -> Column:
+    part, whole = map(F.expr, RULES[rule])
+    return F.least(F.lit(100), F.floor(part * 100 / F.greatest(whole, F.lit(1)))).cast("int")
+
+
 def _length_without(text: Column, pattern: str) -> Column:
     return F.length(F.regexp_replace(text, pattern, "")).cast("long")
 
@@ -139,7 +140,7 @@ def proven_cutoffs(counted: DataFrame, labels: DataFrame) -> DataFrame:
     """
     quality = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"), F.max("quality").alias("most"))
     judged = counted.where(~_fails_base()).join(quality.where("quality = most"), "doc_id")
-    levels = F.array(*[F.struct(F.lit(name).alias("rule"), level.alias("level")) for name, level in RULES.items()])
+    levels = F.array(*[F.struct(F.lit(name).alias("rule"), _level(name).alias("level")) for name in RULES])
     good = F.col("quality").cast("long")
     tally = (
         judged.select(_band().alias("band"), good.alias("good"), F.inline(levels))
@@ -164,7 +165,7 @@ def judge(counted: DataFrame, cutoffs: DataFrame) -> DataFrame:
     """Add ``base_failed`` and ``kept`` to documents with counts."""
     rejected = _fails_base()
     for row in cutoffs.collect():  # one row at most for each band and rule
-        rejected = rejected | ((_band() == row["band"]) & (RULES[row["rule"]] >= row["cutoff"]))
+        rejected = rejected | ((_band() == row["band"]) & (_level(row["rule"]) >= row["cutoff"]))
     return counted.withColumns({"base_failed": _fails_base(), "kept": ~rejected})
 
 
