@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from streamlake.schemas import RECORD_SCHEMA
 
 # JSON white space; a line made only of these holds no value at all.
-_BLANK_LINE = r"^[ \t\r\n]*$"
+_BLANK_LINE = r"^[ \t\r\n]*\z"
 
 
 def parse_records(line: Column, schema: T.StructType = RECORD_SCHEMA) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from streamlake.session import ensure_checkpoint_dir
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """(vertex, component): component is the smallest vertex id reachable from vertex.
 
     Only vertices that appear in ``edges`` are returned.
@@ -26,7 +26,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
     sym = both.unionByName(both.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
     labels = sym.groupBy(F.col("a").alias("v")).agg(F.least(F.min("b"), F.col("a")).alias("label"))
     labels = labels.select("v", F.least("label", "v").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         spread = sym.join(labels.withColumnRenamed("v", "b"), "b").groupBy(F.col("a").alias("v")).agg(
             F.min("label").alias("n_label")
         )

@@ -17,6 +17,7 @@ broadcast with that bound.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -52,21 +53,18 @@ def _bounds(df: DataFrame, key: str, n: int) -> list:
     return [r["m"] for r in sorted(mins, key=lambda r: r["_p"])][1:]
 
 
-def _literal(row, dtype: T.StructType) -> Column:
-    return F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, dtype.fields)])
-
-
 def range_of(key: Column, bounds: list, dtype: T.StructType) -> Column:
-    """The number of boundaries at or below ``key``: a binary search written as CASE WHEN."""
-    lits = [_literal(b, dtype) for b in bounds]
+    """The number of boundaries at or below ``key``.
 
-    def search(lo: int, hi: int) -> Column:
-        if lo >= hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(key >= lits[mid], search(mid + 1, hi)).otherwise(search(lo, mid))
-
-    return search(0, len(lits))
+    All boundaries are one array literal, and the search halves its step from the largest power
+    of two down, so the expression has the same size however many ranges there are.
+    """
+    if not bounds:
+        return F.lit(0)
+    table = F.from_json(F.lit(json.dumps([row.asDict() for row in bounds])), T.ArrayType(dtype))
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(len(bounds).bit_length()))])
+    # Beyond the last boundary the comparison is with null, and the step is not taken.
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(key >= F.get(table, at + step - 1), at + step).otherwise(at))
 
 
 def keyed_scan(

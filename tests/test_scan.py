@@ -1,11 +1,13 @@
 """keyed_scan equals a per-key sequential scan, also when one key holds most rows."""
 
 import random
+import time
 
 import pandas as pd
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
-from streamlake.operators.scan import keyed_scan
+from streamlake.operators.scan import keyed_scan, range_of
 
 
 def test_scan_matches_sequential_scan_with_hot_key(spark):
@@ -38,3 +40,12 @@ def test_hot_key_is_spread_over_partitions(spark):
     df = spark.createDataFrame([("hot", i) for i in range(2000)] + [("cold", 1)], "k string, t int")
     ranged = df.repartitionByRange(8, "k", "t").withColumn("p", F.spark_partition_id())
     assert ranged.where(F.col("k") == "hot").select("p").distinct().count() > 4
+
+
+def test_many_ranges_are_planned_fast(spark):
+    keys = spark.range(5000).select(F.struct(F.col("id").alias("k0")).alias("k"), "id")
+    bounds = [Row(k0=2 * i) for i in range(2000)]
+    start = time.time()
+    wrong = keys.where(range_of(F.col("k"), bounds, keys.schema["k"].dataType) != F.least(F.floor(F.col("id") / 2) + 1, F.lit(2000)))
+    assert wrong.count() == 0
+    assert time.time() - start < 10
