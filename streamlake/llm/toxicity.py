@@ -34,7 +34,7 @@ KEPT_BACK = 5
 def _bag(slots: np.ndarray, counts: np.ndarray, idf: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     slots, counts = slots[known[slots]], counts[known[slots]]
     weights = counts * idf[slots]
-    return slots, weights / max(weights.sum(), 1e-9)
+    return slots, (weights / max(weights.sum(), 1e-9)).astype(np.float32)
 
 
 def _train(examples: list, slots: int) -> tuple[np.ndarray, float]:
@@ -85,6 +85,7 @@ def fit_toxicity(labelled: DataFrame, docs: DataFrame) -> tuple[np.ndarray, floa
         seen[slots] += 1
     known = seen >= LEAST_SEEN
     examples = [(int(label), *_bag(slots, counts, idf, known)) for label, slots, counts in rows]
+    del rows
     worth, bias = _train([e for i, e in enumerate(examples) if i % KEPT_BACK], 1 << BITS)
     kept = examples[::KEPT_BACK]
     odds = np.array([weights @ worth[at] + bias for _, at, weights in kept])
