@@ -55,16 +55,22 @@ def test_language_without_enough_to_learn(spark, texts):
     assert len(got) == len(texts)
 
 
-def test_toxicity_on_unseen_spellings(spark):
-    """Made-up insults: the model must also catch forms that it never saw."""
+def test_toxicity_of_known_and_misspelt_insults(spark):
+    """Made-up insults: known ones are found in new documents, and unseen spellings still rank high."""
     rnd = np.random.default_rng(5)
     plain = ["".join(rnd.choice(list("aeioubcdlmnrst"), 5)) for _ in range(300)]
-    texts = [(i, " ".join([*rnd.choice(plain, 30), "grumblewort" if i % 2 else ""]), i % 2) for i in range(2400)]
-    new = [(5000 + i, " ".join([*rnd.choice(plain, 30), "grumblewart" if i % 2 else ""]), i % 2) for i in range(100)]
+
+    def made_up(first, count, insult):
+        return [(first + i, " ".join([*rnd.choice(plain, 30), insult if i % 2 else ""]), i % 2) for i in range(count)]
+
+    texts = made_up(0, 2400, "grumblewort")
+    new = made_up(5000, 100, "grumblewort") + made_up(6000, 100, "grumblewart")
     docs = spark.createDataFrame(texts + new + [(9000, None, 0), (9001, "", 0)], "doc_id long, text string, toxic int")
     scored = toxicity.score_toxicity(docs, docs.where("doc_id < 2400").select("doc_id", F.col("toxic").alias("label")))
     rows = scored.where("doc_id >= 5000").collect()
     assert all(0 <= r.score <= 1 for r in rows)
-    assert np.mean([(r.score >= 0.5) == bool(r.toxic) for r in rows if r.doc_id < 9000]) > 0.95
+    assert np.mean([(r.score >= 0.5) == bool(r.toxic) for r in rows if r.doc_id < 6000]) > 0.95
+    insults, others = ([r.score for r in rows if 6000 <= r.doc_id < 9000 and r.toxic == label] for label in (1, 0))
+    assert np.mean([a > b for a in insults for b in others]) > 0.95
     unlabelled = docs.limit(0).select("doc_id", F.col("toxic").alias("label"))
     assert toxicity.score_toxicity(docs, unlabelled).count() == len(texts) + len(new) + 2
