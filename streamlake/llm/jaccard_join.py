@@ -17,7 +17,8 @@ of set sizes, and the pairs found that way are verified on the sets themselves.
 * Segments that a set shares with no other differ in each of its pairs.  If two sets have more
   of them than a link allows, the pair is never made.
 * Within a segment's bucket every class is first paired with one pivot only.  After the
-  links found so far are merged, only classes of different groups are paired.
+  links found so far are merged, only classes of different groups are paired, and of those only
+  the ones that have enough shingles in common with other groups at all.
 """
 
 from __future__ import annotations
@@ -111,6 +112,13 @@ def _pack_sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Reco
         yield pa.RecordBatch.from_pydict({"row": batch.column("row"), "shingles": pa.array(packed, pa.binary())})
 
 
+def _list_shingles(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    for batch in (part for whole in batches for part in slices(whole)):
+        sets = _shingle_sets(Words(batch.column("text"), lower=True), size)
+        rows = np.repeat(batch.column("row").to_numpy(), [len(s) for s in sets])
+        yield pa.RecordBatch.from_pydict({"row": rows, "shingle": np.concatenate(sets).view(np.int64)})
+
+
 def _unpack(packed: pa.Scalar) -> np.ndarray:
     narrow = np.frombuffer(packed.as_buffer(), dtype=np.uint8).reshape(-1, HASH_BYTES)
     wide = np.zeros((len(narrow), 8), dtype=np.uint8)
@@ -170,6 +178,19 @@ def _rare_segments(classes: DataFrame) -> DataFrame:
     )
 
 
+def _shared_shingles(grouped: DataFrame, texts: DataFrame, size: int) -> DataFrame:
+    """Of ``grouped`` (row, group) how many shingles each row has in common with other groups: (row, shared)."""
+    shingles = (
+        texts.join(side_table(grouped.select("row")), "row")
+        .dropDuplicates(["row"])
+        .mapInArrow(lambda batches: _list_shingles(batches, size), "row long, shingle long")
+        .join(side_table(grouped), "row")
+    )
+    spread = shingles.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high"))
+    common = spread.where("low != high").select("shingle").checkpoint()
+    return shingles.join(side_table(common), "shingle", "left_semi").groupBy("row").agg(F.count("*").alias("shared"))
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b, n_a, n_b) whose similarity reaches the threshold."""
     pairs = pairs.checkpoint()
@@ -245,10 +266,20 @@ def _links_between_groups(members: DataFrame, links: DataFrame, texts: DataFrame
         .agg(F.max_by("group", F.struct("count", "group")).alias("main"), F.count("*").alias("groups"))
         .where("groups > 1")
     )
-    mixed = placed.join(main.select("segment", "main"), "segment")
+    mixed = placed.join(main.select("segment", "main"), "segment").withColumn("row", F.col("set.row")).checkpoint()
+    shared = _shared_shingles(mixed.select("row", "group").distinct().checkpoint(), texts, size)
+    mixed = (
+        mixed.join(shared, "row")
+        .withColumn("set", F.col("set").withField("shared", F.col("shared")))
+        .where(F.col("shared") * 100 >= F.col("set.n_shingles") * percent)
+        .drop("row", "shared")
+        .checkpoint()
+    )
     others = mixed.where("group != main").select("segment", F.col("set").alias("other"), F.col("group").alias("other_group"))
     apart = (F.col("group") == F.col("main")) | (F.col("other_group") < F.col("group"))
-    pairs = others.join(mixed, "segment").where(apart & _may_link(F.col("other"), F.col("set"), percent))
+    most = F.least("other.shared", "set.shared") * (100 + percent)
+    enough = most >= (F.col("other.n_shingles") + F.col("set.n_shingles")) * percent
+    pairs = others.join(mixed, "segment").where(apart & enough & _may_link(F.col("other"), F.col("set"), percent))
     return _verified(pairs.select(*_pair(F.col("other"), F.col("set"))).distinct(), texts, size, percent)
 
 
