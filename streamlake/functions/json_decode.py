@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from streamlake.schemas import RECORD_SCHEMA
+from streamlake.schemas import RECORD_OPTIONS, RECORD_SCHEMA
 
 # JSON white space; a line made only of these holds no value at all.
 _BLANK_LINE = r"^[ \t\r\n]*\z"
@@ -30,7 +30,7 @@ _BLANK_LINE = r"^[ \t\r\n]*\z"
 
 def parse_records(line: Column, schema: T.StructType = RECORD_SCHEMA) -> Column:
     """The line parsed as an array of records; null when it is blank or not valid JSON."""
-    return F.from_json(line, T.ArrayType(schema), {"mode": "PERMISSIVE"})
+    return F.from_json(line, T.ArrayType(schema), RECORD_OPTIONS)
 
 
 def records_of(line: Column, parsed: Column, schema: T.StructType = RECORD_SCHEMA) -> Column:

@@ -1 +1 @@
-"""DataFrame operators: enrichment, ordered scans, rollups, sketches and reports."""
+"""DataFrame operators: enrichment, ordered scans, rollups and reports."""

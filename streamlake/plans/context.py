@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlake.functions.json_decode import decode_lines
 from streamlake.functions.names import canonical_names
-from streamlake.sources.landing import admitted_files, classify_files
+from streamlake.sources.landing import classify_files
 from streamlake.tables import load
 
 # Columns that fix a record's place in arrival order: files by landing time
@@ -73,16 +72,12 @@ class Landing:
 
     @cached_property
     def taken_files(self) -> DataFrame:
-        """Files the streams take: file_id, path, size_bytes, modified_at, stream settings, batch_id.
-
-        One row per taken file, so it is persisted for the jobs that join it to
-        the much larger lines table; lost blocks are recomputed from lineage.
-        """
-        return admitted_files(self.configs, self.files).persist(StorageLevel.MEMORY_AND_DISK)
+        """Files the streams take: file_id, path, size_bytes, modified_at and stream settings."""
+        return self.classified_files.where(F.col("skip_reason").isNull()).drop("skip_reason")
 
     def taken_lines(self) -> DataFrame:
-        """Lines of taken files with their stream, batch and landing time."""
-        taken = self.taken_files.select("file_id", "stream_name", "batch_id", "modified_at")
+        """Lines of taken files with their stream and landing time."""
+        taken = self.taken_files.select("file_id", "stream_name", "modified_at")
         return self.lines.join(taken, "file_id")
 
     @cached_property
@@ -90,16 +85,13 @@ class Landing:
         """Decoded records of taken files.
 
         Columns: file_id, line_no, elem_no, id, name, value, timestamp,
-        stream_name, batch_id, modified_at, canonical_name.
+        stream_name, modified_at.
         """
-        decoded = decode_lines(self.taken_lines(), keep=["file_id", "line_no", "stream_name", "batch_id", "modified_at"])
-        # Most jobs start from these records, so they are decoded once per session and
-        # kept in memory, spilling to disk when they do not fit.
-        columns = decoded.select(
-            "file_id", "line_no", "elem_no", "id", "name", "value", "timestamp", "stream_name", "batch_id", "modified_at"
+        decoded = decode_lines(self.taken_lines(), keep=["file_id", "line_no", "stream_name", "modified_at"])
+        return decoded.select(
+            "file_id", "line_no", "elem_no", "id", "name", "value", "timestamp", "stream_name", "modified_at"
         )
-        return canonical_names(columns).persist(StorageLevel.MEMORY_AND_DISK)
 
     def named_records(self) -> DataFrame:
-        """Decoded records with a non-null name (and so a canonical spelling)."""
-        return self.records.where(F.col("name").isNotNull())
+        """Decoded records with a non-null name, and its canonical spelling in ``canonical_name``."""
+        return canonical_names(self.records.where(F.col("name").isNotNull()))

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlake.operators.history import activity_sessions, running_totals, value_versions
-from streamlake.operators.sketches import frequent_items
 from streamlake.operators.stats import median_and_mad
 from streamlake.plans.context import ARRIVAL_ORDER, POSITION, Landing
 
 # Share of a stream's records that makes a sender a heavy hitter.
 HEAVY_SHARE = 0.01
+# Counters of the heavy-id sketch; its error is about 3.5 / 16384 of all records.
+HEAVY_COUNTERS = 10_000
 # Outliers: at least this many readings per group, beyond this many MADs.
 OUTLIER_MIN_RECORDS = 20
 OUTLIER_MADS = 5.0
@@ -88,13 +89,17 @@ def heavy_hitter_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_heavy_ids(spark: SparkSession, folder: str) -> DataFrame:
-    """Ids with at least 1% of all records, found in one pass with at most 2000 counters
-    per task; estimates undercount by under 0.05% of all records."""
-    k = 2000
-    summary, n = frequent_items(Landing.of(spark, folder).records, "id", k=k)
-    threshold = (HEAVY_SHARE - 1.0 / (k + 1)) * n
-    return summary.where(F.col("est_count") >= F.lit(threshold)).select(
-        F.col("key").alias("id"), F.col("est_count").cast("long").alias("est_records")
+    """Ids with at least 1% of all records, found in one pass with a sketch of bounded size.
+
+    Estimates never undercount, so no such id is missed, and exceed the true count by at most
+    0.03% of all records.  At most 100 ids can hold 1% each; a few more may be estimated so.
+    """
+    top = F.expr(f"approx_top_k(id, {int(1.1 / HEAVY_SHARE)}, {HEAVY_COUNTERS})")
+    sketch = Landing.of(spark, folder).records.agg(F.count("*").alias("n_total"), top.alias("top"))
+    return (
+        sketch.select("n_total", F.inline("top"))
+        .where(F.col("item").isNotNull() & (F.col("count") >= HEAVY_SHARE * F.col("n_total")))
+        .select(F.col("item").alias("id"), F.col("count").alias("est_records"))
     )
 
 

@@ -12,6 +12,11 @@ RECORD_SCHEMA = T.StructType(
     ]
 )
 
+# Timestamp text that counts: ISO dates and times with or without an offset, a blank allowed for
+# the T.  Without a pattern, Spark also reads a time alone as today and accepts region names.
+TIMESTAMP_PATTERN = "yyyy-MM-dd[['T'][ ]HH:mm[:ss[.SSSSSSSSS]]][XXX][XX][X]"
+RECORD_OPTIONS = {"mode": "PERMISSIVE", "timestampFormat": TIMESTAMP_PATTERN}
+
 # The date parts are partition folders, not columns inside the files.
 PARTITION_COLUMNS = ("year", "month", "day")
 

@@ -77,6 +77,8 @@ def test_timestamp_forms(spark):
             '{"timestamp":"2023-12-31T23:30:00-05:00"}',
             '{"timestamp":"2024-02-29"}',
             '{"timestamp":"soon"}',
+            '{"timestamp":"12:30"}',
+            '{"timestamp":"2024-01-02T03:04:05 Europe/Paris"}',
         ],
     )
     got = [r[5].astimezone(UTC).replace(tzinfo=None) if r[5] else None for r in rows]
@@ -87,6 +89,8 @@ def test_timestamp_forms(spark):
         dt.datetime(2024, 1, 1, 4, 30),
         dt.datetime(2024, 2, 29),
         None,
+        None,
+        None,
     ]
 
 
