@@ -40,6 +40,26 @@ def test_page_text_leaves_the_surroundings_out(spark):
     assert page_text.extract_text(pages.limit(0)).count() == 0
 
 
+def _page_texts(spark, pages):
+    """The texts of ``pages``, with weights learned from them and 20 made-up pages that mark their story."""
+    story = "<h1>Title {0}</h1><p>Story {0} of the river and the hills</p><p>It ends well for all {0} of them</p>"
+    teasers = "<div class=card><h3>More news</h3><p class=teaser>Read this next</p></div>"
+    marked = [f"<nav><a href=/>Home</a></nav><article>{story.format(i)}</article>{teasers * 3}" for i in range(20)]
+    table = spark.createDataFrame(list(enumerate(pages + marked)), "page_id long, html string")
+    texts = {r.page_id: r.text for r in page_text.extract_text(table).collect()}
+    return [texts[i] for i in range(len(pages))]
+
+
+STORY = "<h1>Title</h1><p>A story of the sea and the wind</p><p>It ends in the harbour</p>"
+STORY_TEXT = "Title A story of the sea and the wind It ends in the harbour"
+
+
+def test_page_text_where_the_marks_are_on_teasers(spark):
+    """Made-up page: its story stands in a ``div``, and each teaser is an ``article``."""
+    teaser = "<article class=card><h3>More news</h3><p class=teaser>Read this next</p></article>"
+    assert _page_texts(spark, [f"<div>{STORY}</div>{teaser * 3}", f"{teaser * 3}<div>{STORY}</div>"]) == [STORY_TEXT] * 2
+
+
 def test_language_on_held_out_documents(spark, medium):
     got = language_id.document_languages(spark, medium)
     truth = spark.read.parquet(os.path.join(medium, "documents.parquet")).select("doc_id", "lang")
