@@ -31,6 +31,8 @@ SLOTS = 1 << 16
 UNKNOWN, STRONGEST, STRONGEST_WORD = 0.5, 4.0, 2.0
 # What each word loses in a part around the main text: its kind and words must both speak for it.
 AROUND = 5.5
+# Parts around the main text hold less than this many times the words outside them.
+WRAPPER = 4
 
 MAIN = {"article", "main"}
 HIDDEN = {"script", "style", "title", "noscript", "template", "textarea", "select", "button", "iframe", "svg", "object"}
@@ -69,14 +71,20 @@ def _element(tag: str, classes: str, name: str, role: str) -> tuple[int, str, bo
 
 
 class PageBlocks(HTMLParser):
-    """A page's text blocks in order, with the words, kind, mark and surroundings of each."""
+    """A page's text blocks in order, with the words, kind, mark and surroundings of each.
+
+    Names such as ``sidebar`` also stand on elements around the whole page (``has-sidebar``).  So
+    they don't count on elements that hold ``main``, or nearly all words outside of such parts.
+    """
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.texts: list[str] = []
         # For each block: slot of its kind, inside a mark, innermost boilerplate element.
         self.places: list[tuple] = []
-        self.n_parts = 0
+        # The next boilerplate element around each one; 0 stands for none.
+        self.outer = [0]
+        self.wrappers = {0}
         # Open elements: (tag, slot, inside a mark, innermost boilerplate element, hidden).
         self.stack: list[tuple] = [("", 0, False, 0, False)]
         self.text: list[str] = []
@@ -87,9 +95,20 @@ class PageBlocks(HTMLParser):
         words = " ".join(self.texts).lower().encode().split()
         self.words = np.fromiter(map(crc32, words), np.int64, len(words)) & (SLOTS - 1)
         self.kinds, marked, parts = np.array(self.places, dtype=np.int64).reshape(-1, 3).T
-        self.boilerplate = parts > 0
+        held = np.bincount(parts, self.sizes, len(self.outer)).tolist()
+        outside = sum(held[part] for part in self.wrappers)
+        most, part = max((0 if i in self.wrappers else n, i) for i, n in enumerate(held))
+        if most > WRAPPER * outside:
+            self.wrap(part)
+        self.boilerplate = np.array([i not in self.wrappers for i in range(len(held))])[parts]
         self.main = (marked == 1) & ~self.boilerplate
 
+    def wrap(self, part: int) -> None:
+        """Take a boilerplate element, and all around it, for wrappers of the main text."""
+        while part not in self.wrappers:
+            self.wrappers.add(part)
+            part = self.outer[part]
+
     def updatepos(self, i, j):
         return j  # line numbers aren't needed
 
@@ -113,11 +132,14 @@ class PageBlocks(HTMLParser):
         _, _, main, part, hidden = self.stack[-1]
         values = dict(attrs) if attrs else {}
         slot, marks, around, header = _element(tag, *[values.get(key) or "" for key in ("class", "id", "role")])
+        if marks == "main":
+            self.wrap(part)
+            around = False
         main = main or bool(marks)
         around = around or header and not main
         if around:
-            self.n_parts += 1
-            part = self.n_parts
+            self.outer.append(part)
+            part = len(self.outer) - 1
         self.stack.append((tag, slot, main, part, hidden or tag in HIDDEN))
 
     def handle_startendtag(self, tag, attrs):

@@ -60,6 +60,19 @@ def test_page_text_where_the_marks_are_on_teasers(spark):
     assert _page_texts(spark, [f"<div>{STORY}</div>{teaser * 3}", f"{teaser * 3}<div>{STORY}</div>"]) == [STORY_TEXT] * 2
 
 
+@pytest.mark.parametrize("inner", ["div", "article", "main"])
+def test_page_text_within_wrappers_named_like_page_parts(spark, inner):
+    """Made-up pages whose outer elements carry the names or tags of menus and sidebars."""
+    page = f"<nav><a href=/>Home</a></nav><{inner}>{STORY}</{inner}><div class=sidebar><p>Ask us</p></div>"
+    wrapped = [
+        f"<body class='has-sidebar'>{page}</body>",
+        f"<body><div class='layout no-sidebar'>{page}</div></body>",
+        f"<body><form action=/>{page}</form></body>",
+        f"<body class='has-sidebar'><form action=/><div id=with-menu>{page}</div></form></body>",
+    ]
+    assert _page_texts(spark, wrapped) == [STORY_TEXT] * 4
+
+
 def test_language_on_held_out_documents(spark, medium):
     got = language_id.document_languages(spark, medium)
     truth = spark.read.parquet(os.path.join(medium, "documents.parquet")).select("doc_id", "lang")
