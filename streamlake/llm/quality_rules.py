@@ -7,12 +7,15 @@ binomial test of "this cutoff rejects ``RISK / number of rules`` of the good doc
 more".  Testing stops at the first cutoff that can't rule this out.  Within one band and
 rule this order needs no correction; across bands and rules the error level is divided by
 their number (Bonferroni).  So with probability ``1 - ERROR`` no band loses more than
-``RISK`` of its good documents.  Of the proven cutoffs the one that best separates the labels
-is used; if none helps, or labels are too few to prove anything, the rule stays off.
+``RISK`` of its good documents.  A band with too few good labels to prove anything is first
+joined with a neighbour, and the promise then holds for the two as one.  Of the proven cutoffs the one that best separates the labels
+is used; if none helps, or all labels together are too few, the rule stays off.
 """
 
 from __future__ import annotations
 
+from math import ceil, log
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -46,6 +49,10 @@ RULES = {
 }
 
 
+# With fewer good labels not even a cutoff that rejects none of them is proven.
+LEAST_GOOD = ceil(log(ERROR / (len(BANDS) * len(RULES))) / log(1 - RISK / len(RULES)))
+
+
 def _level(rule: str) -> Column:
     part, whole = map(F.expr, RULES[rule])
     return F.least(F.lit(100), F.floor(part * 100 / F.greatest(whole, F.lit(1)))).cast("int")
@@ -132,6 +139,17 @@ def _binomial_tail(n: Column, k: Column, p: float) -> Column:
     return F.when(k > n * p, F.lit(1.0)).otherwise(F.aggregate(steps, term, add, lambda x: x["total"]))
 
 
+def _joined_bands(good: list[int]) -> list[list[int]]:
+    """The bands, thin ones joined with their thinner neighbour, from the good labels of each."""
+    joined = [([band], n) for band, n in enumerate(good)]
+    while len(joined) > 1 and min(n for _, n in joined) < LEAST_GOOD:
+        at = min(range(len(joined)), key=lambda i: joined[i][1])
+        other = min((i for i in (at - 1, at + 1) if 0 <= i < len(joined)), key=lambda i: joined[i][1])
+        low, high = sorted((at, other))
+        joined[low : high + 1] = [(joined[low][0] + joined[high][0], joined[low][1] + joined[high][1])]
+    return [bands for bands, _ in joined]
+
+
 def proven_cutoffs(counted: DataFrame, labels: DataFrame) -> DataFrame:
     """(band, rule, cutoff): at most one row for each band and rule.
 
@@ -146,8 +164,14 @@ def proven_cutoffs(counted: DataFrame, labels: DataFrame) -> DataFrame:
         judged.select(_band().alias("band"), good.alias("good"), F.inline(levels))
         .groupBy("band", "rule", "level")
         .agg(F.sum("good").alias("good"), F.sum(1 - F.col("good")).alias("bad"))
+        .checkpoint()
     )
-    chain = Window.partitionBy("band", "rule")
+    # Every rule has a level for each document, so any one of them counts the labels.
+    found = dict(tally.where(F.col("rule") == next(iter(RULES))).groupBy("band").agg(F.sum("good")).collect())
+    joined = _joined_bands([found.get(band, 0) for band in range(len(BANDS))])
+    bands_of = F.create_map(*[F.lit(x) for bands in joined for band in bands for x in (band, bands)])
+    tally = tally.groupBy(bands_of[F.col("band")].alias("bands"), "rule", "level").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"))
+    chain = Window.partitionBy("bands", "rule")
     strict_last = chain.orderBy(F.desc("level"))
     tests = (
         tally.withColumn("all_good", F.sum("good").over(chain))
@@ -158,7 +182,8 @@ def proven_cutoffs(counted: DataFrame, labels: DataFrame) -> DataFrame:
     )
     gain = F.col("caught") - F.col("lost") * GOOD_DOCUMENT_COST
     proven = tests.where((F.col("worst") <= ERROR / (len(BANDS) * len(RULES))) & (gain > 0))
-    return proven.groupBy("band", "rule").agg(F.max_by("level", F.struct(gain, F.col("level"))).alias("cutoff"))
+    best = proven.groupBy("bands", "rule").agg(F.max_by("level", F.struct(gain, F.col("level"))).alias("cutoff"))
+    return best.select(F.explode("bands").alias("band"), "rule", "cutoff")
 
 
 def judge(counted: DataFrame, cutoffs: DataFrame) -> DataFrame:

@@ -91,6 +91,18 @@ def test_quality_cutoffs_need_proof(spark):
         assert kept.count() == (n if proven else 2 * n)
 
 
+def test_quality_bands_with_few_labels_are_joined(spark):
+    """Made-up labels: neither the 400 good short texts nor the 400 good longer ones prove a cutoff alone."""
+    texts = []
+    for i in range(1600):
+        n_words = 60 if i % 4 < 2 else 20
+        texts.append((i, " ".join(f"{'word' if i % 2 else '%%%'}{i}x{k}" for k in range(n_words))))
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(1600)], "doc_id long, quality int")
+    kept = quality_rules.keep_good_documents(docs, labels)
+    assert {r.doc_id for r in kept.collect()} == set(range(1, 1600, 2))
+
+
 def test_source_mix_reaches_targets_and_repeats(docs, rows):
     keyed = docs.select("source", F.xxhash64("doc_id", "text").alias("key"), F.size(source_mix._words("text")).cast("long").alias("size"))
     source_mix.ready(docs)
