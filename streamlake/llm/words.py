@@ -62,16 +62,19 @@ class RunHasher:
 
 
 class Words:
-    """The words of some rows: byte spans, hashes, and where each row's words begin."""
+    """The words of some rows: byte spans, hashes, and where each row's words begin.
 
-    def __init__(self, column: pa.Array, lower: bool = False):
+    ``breaks`` tells for each byte value whether it ends a word.
+    """
+
+    def __init__(self, column: pa.Array, lower: bool = False, breaks: np.ndarray = _IS_SPACE):
         column = column.cast(pa.large_string()).fill_null("")
         _, ends, data = column.buffers()
         self.offsets = np.frombuffer(ends, dtype=np.int64)[column.offset : column.offset + len(column) + 1]
         first, last = self.offsets[0], self.offsets[-1]
         self.offsets = self.offsets - first
         self.data = np.frombuffer(data, dtype=np.uint8)[first:last] if data is not None else np.zeros(0, np.uint8)
-        space = _IS_SPACE[self.data]
+        space = breaks[self.data]
         edge = np.ones(len(space) + 1, dtype=bool)
         edge[1:] = space
         edge[self.offsets] = True
