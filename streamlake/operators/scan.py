@@ -25,6 +25,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# Keys sampled for each range.
+SAMPLED = 64
+
+
 def _cols(names: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in names]
 
@@ -45,12 +49,16 @@ def sort_key(df: DataFrame, columns: Sequence[Column]) -> Column:
 
 
 def _bounds(df: DataFrame, key: str, n: int) -> list:
-    """At most n-1 ascending range boundaries of ``key``, from Spark's range sampler."""
+    """At most n-1 ascending range boundaries of ``key``, from a sample of ``SAMPLED`` keys a range.
+
+    The keys with the smallest hashes are a uniform sample, which one pass finds without a shuffle.
+    """
     if n <= 1:
         return []
-    ranged = df.select(key).repartitionByRange(n, key)
-    mins = ranged.groupBy(F.spark_partition_id().alias("_p")).agg(F.min(key).alias("m")).collect()
-    return [r["m"] for r in sorted(mins, key=lambda r: r["_p"])][1:]
+    sample = df.select(key).orderBy(F.xxhash64(key), key).limit(n * SAMPLED)
+    keys = [row[key] for row in sample.orderBy(key).collect()]
+    places = sorted({len(keys) * i // n for i in range(1, n)} - {0})
+    return [keys[i] for i in places if keys[i] != keys[i - 1]]
 
 
 def range_of(key: Column, bounds: list, dtype: T.StructType) -> Column:
@@ -112,6 +120,7 @@ def keyed_scan(
     local_w = Window.partitionBy("_rg", *keys).orderBy("_sk")
     running = local_w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = staged.withColumn("_lseq", F.row_number().over(local_w))
+    local = local.withColumn("_end", F.lead(F.lit(1)).over(local_w).isNull())
     for name in sums:
         local = local.withColumn(f"_ls_{name}", F.sum(f"_sv_{name}").over(running))
     for name in maxes:
@@ -119,42 +128,36 @@ def keyed_scan(
     for name, column in lags.items():
         local = local.withColumn(f"_ll_{name}", F.lag(column).over(local_w))
 
-    part_aggs = [F.count(F.lit(1)).alias("_pn")]
-    part_aggs += [F.sum(f"_sv_{name}").alias(f"_ps_{name}") for name in sums]
-    part_aggs += [F.max(f"_sv_{name}").alias(f"_ps_{name}") for name in maxes]
-    part_aggs += [F.max_by(F.col(column), F.col("_sk")).alias(f"_pl_{name}") for name, column in lags.items()]
-    per_range = staged.groupBy("_rg", *keys).agg(*part_aggs)
+    # A range's totals stand in the last row of each key.  Keeping that row whole lets Spark reuse
+    # the shuffle above, so the input is read and shuffled once.
+    last = F.max_by(F.struct(*[F.col(f"`{c}`") for c in local.columns]), F.col("_lseq")).alias("_last")
+    per_range = local.where("_end").groupBy("_rg", *keys).agg(last)
     carry_w = Window.partitionBy(*keys).orderBy("_rg")
     before = carry_w.rowsBetween(Window.unboundedPreceding, -1)
     carry = per_range.select(
-        "_rg",
-        *keys,
-        F.sum("_pn").over(before).alias("_cn"),
-        *[F.sum(f"_ps_{name}").over(before).alias(f"_cs_{name}") for name in sums],
-        *[F.max(f"_ps_{name}").over(before).alias(f"_cs_{name}") for name in maxes],
-        *[F.lag(f"_pl_{name}").over(carry_w).alias(f"_cl_{name}") for name in lags],
+        F.col("_rg").alias("_crg"),
+        *[F.col(k).alias(f"_ck{i}") for i, k in enumerate(keys)],
+        F.sum("_last._lseq").over(before).alias("_cn"),
+        *[F.sum(f"_last._ls_{name}").over(before).alias(f"_cs_{name}") for name in sums],
+        *[F.max(f"_last._ls_{name}").over(before).alias(f"_cs_{name}") for name in maxes],
+        *[F.lag(f"_last.{column}").over(carry_w).alias(f"_cl_{name}") for name, column in lags.items()],
     ).where(F.col("_cn").isNotNull())
     # At most one row per range: broadcast is bounded by ``n``.
     carry = F.broadcast(carry)
 
-    cond = [local["_rg"] == carry["_rg"]] + [local[k].eqNullSafe(carry[k]) for k in keys]
+    cond = F.col("_rg") == F.col("_crg")
+    for i, k in enumerate(keys):
+        cond = cond & F.col(f"`{k}`").eqNullSafe(F.col(f"_ck{i}"))
     joined = local.join(carry, cond, "left")
-    out_cols = [local[c] for c in df.columns if c != keep_ranges]
+    out_cols = [F.col(f"`{c}`") for c in df.columns if c != keep_ranges]
     if keep_ranges:
-        out_cols.append(local["_rg"].alias(keep_ranges))
-    out_cols.append((local["_lseq"] + F.coalesce(carry["_cn"], F.lit(0))).alias(seq_col))
+        out_cols.append(F.col("_rg").alias(keep_ranges))
+    out_cols.append((F.col("_lseq") + F.coalesce("_cn", F.lit(0))).alias(seq_col))
     for name in sums:
-        carried = carry[f"_cs_{name}"]
-        out_cols.append(
-            F.when(carried.isNull(), local[f"_ls_{name}"])
-            .when(local[f"_ls_{name}"].isNull(), carried)
-            .otherwise(local[f"_ls_{name}"] + carried)
-            .alias(name)
-        )
+        here, carried = F.col(f"_ls_{name}"), F.col(f"_cs_{name}")
+        out_cols.append(F.when(carried.isNull(), here).when(here.isNull(), carried).otherwise(here + carried).alias(name))
     for name in maxes:
-        out_cols.append(F.greatest(local[f"_ls_{name}"], carry[f"_cs_{name}"]).alias(name))
+        out_cols.append(F.greatest(f"_ls_{name}", f"_cs_{name}").alias(name))
     for name in lags:
-        out_cols.append(
-            F.when(local["_lseq"] == 1, carry[f"_cl_{name}"]).otherwise(local[f"_ll_{name}"]).alias(name)
-        )
+        out_cols.append(F.when(F.col("_lseq") == 1, F.col(f"_cl_{name}")).otherwise(F.col(f"_ll_{name}")).alias(name))
     return joined.select(*out_cols)
