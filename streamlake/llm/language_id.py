@@ -66,9 +66,9 @@ def _temperature(logits: np.ndarray, labels: np.ndarray) -> float:
     return float(choices[int(np.argmin(losses))])
 
 
-def fit_languages(labelled: DataFrame, docs: DataFrame) -> tuple[list[str], np.ndarray, np.ndarray]:
+def fit_languages(labelled: DataFrame) -> tuple[list[str], np.ndarray, np.ndarray]:
     """(languages, weight of each n-gram slot, bias), from rows (doc_id, text, label)."""
-    idf = inverse_frequencies(docs, SIZES, BITS)
+    idf = inverse_frequencies(labelled, SIZES, BITS)
     rows = sparse_counts(labelled_sample(labelled, SAMPLE_PER_LANGUAGE, SAMPLE), SIZES, BITS)
     languages = sorted({label for label, _, _ in rows})
     bias = 1 << BITS
@@ -94,10 +94,11 @@ def identify_languages(docs: DataFrame, label: Column, learn: Column) -> DataFra
 
     The model learns from rows where ``learn`` holds and ``label`` isn't null.  A null text, or one
     without a letter, is ``und`` with score 0, as is every text if there is nothing to learn from.
+    Repeated rows get equal answers, and long texts are read to their end.
     """
     ready(docs)
     labelled = docs.where(learn & label.isNotNull() & F.col("text").isNotNull()).select("doc_id", "text", label.alias("label"))
-    languages, weights, bias = fit_languages(labelled, docs)
+    languages, weights, bias = fit_languages(labelled)
     model = docs.sparkSession.sparkContext.broadcast((np.array(languages, dtype=object), weights, bias))
     kind = pa.struct([("lang", pa.string()), ("score", pa.float64())])
 

@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,9 @@ LENGTH = 1024
 # Token put after every document.
 END_OF_DOCUMENT = 0
 RANKS_FILE = "byte_bpe_50k.tiktoken"
+TOKENIZER_FILE = "byte_bpe_50k.json"
+# The fast encoder overflows its stack on runs of white space of some hundred thousand characters.
+LONG_SPACE = 100_000
 
 # Byte-level BPE cuts a text by this pattern before merging; as published with the vocabulary.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -87,8 +92,27 @@ class Packer:
             yield current
 
 
-def _pack(batches: Iterator[pa.RecordBatch], ranks: str, length: int) -> Iterator[pa.RecordBatch]:
-    encoding, packer = load_encoding(ranks), Packer(length)
+class Encoder:
+    """Token ids of texts; those with a very long run of white space take a slower way to the same ids."""
+
+    def __init__(self, ranks: str, tokenizer: str):
+        self.fast, self.tokenizer = load_encoding(ranks), tokenizer
+        self.long_space = re.compile(rf"\s{{{LONG_SPACE}}}")
+
+    @cached_property
+    def slow(self):
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_str(self.tokenizer)
+
+    def __call__(self, text: str) -> list[int]:
+        if len(text) > LONG_SPACE and self.long_space.search(text):
+            return self.slow.encode(text, add_special_tokens=False).ids
+        return self.fast.encode(text, allowed_special="all") if "<|" in text else self.fast.encode_ordinary(text)
+
+
+def _pack(batches: Iterator[pa.RecordBatch], files: tuple[str, str], length: int) -> Iterator[pa.RecordBatch]:
+    encode, packer = Encoder(*files), Packer(length)
     # Open documents by number: (doc_id, token ids, tokens not written yet).
     docs: dict[int, list] = {}
     number = 0
@@ -117,7 +141,6 @@ def _pack(batches: Iterator[pa.RecordBatch], ranks: str, length: int) -> Iterato
 
     for batch in (part for whole in batches for part in slices(whole)):
         for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-            encode = encoding.encode_ordinary if not text or "<|" not in text else lambda x: encoding.encode(x, allowed_special="all")
             ids = np.array([*encode(text or ""), END_OF_DOCUMENT], dtype="<u4")
             docs[number] = [doc_id, ids, len(ids)]
             for start in range(0, len(ids), length):
@@ -144,10 +167,13 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, length: in
     """
     ready(docs)
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    with open(os.path.join(folder, RANKS_FILE), encoding="ascii") as file:
-        ranks = docs.sparkSession.sparkContext.broadcast(file.read())
+    texts = []
+    for name in (RANKS_FILE, TOKENIZER_FILE):
+        with open(os.path.join(folder, name), encoding="utf-8") as file:
+            texts.append(file.read())
+    files = docs.sparkSession.sparkContext.broadcast(tuple(texts))
     return docs.select(docs["doc_id"].cast("long").alias("doc_id"), "text").mapInArrow(
-        lambda batches: _pack(batches, ranks.value, length),
+        lambda batches: _pack(batches, files.value, length),
         "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, token_ids binary",
     )
 

@@ -24,16 +24,15 @@ SIZES, BITS = (4, 5), 17
 DIMENSIONS = 8
 # Documents to learn from for each label.
 SAMPLE_PER_LABEL = 2500
-# N-grams in fewer documents of the sample stay without weight.
-LEAST_SEEN = 8
+# An n-gram in this many documents of the sample gets half of its weight, rarer ones less.
+HALF_TRUSTED = 4
 PASSES = 3
 EMBEDDING_RATE, OUTPUT_RATE, BIAS_RATE = 0.5, 0.1, 0.05
 KEPT_BACK = 5
 
 
-def _bag(slots: np.ndarray, counts: np.ndarray, idf: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    slots, counts = slots[known[slots]], counts[known[slots]]
-    weights = counts * idf[slots]
+def _bag(slots: np.ndarray, counts: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    weights = counts * weight[slots]
     return slots, (weights / max(weights.sum(), 1e-9)).astype(np.float32)
 
 
@@ -83,14 +82,13 @@ def fit_toxicity(labelled: DataFrame, docs: DataFrame) -> tuple[np.ndarray, floa
     seen = np.zeros(1 << BITS, dtype=np.int64)
     for _, slots, _ in rows:
         seen[slots] += 1
-    known = seen >= LEAST_SEEN
-    examples = [(int(label), *_bag(slots, counts, idf, known)) for label, slots, counts in rows]
+    weight = idf * seen / (seen + HALF_TRUSTED)
+    examples = [(int(label), *_bag(slots, counts, weight)) for label, slots, counts in rows]
     del rows
     worth, bias = _train([e for i, e in enumerate(examples) if i % KEPT_BACK], 1 << BITS)
     kept = examples[::KEPT_BACK]
     odds = np.array([weights @ worth[at] + bias for _, at, weights in kept])
     bias -= _middle(odds, np.array([label for label, _, _ in kept]), shares)
-    weight = np.where(known, idf, 0.0)
     return np.stack([worth * weight, weight], axis=1), bias, float(shares[1])
 
 
@@ -99,9 +97,10 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
 
     ``labelled`` has doc_id and label (0 or 1) of the rows to learn from.  A text without
     any known n-gram, such as a null or empty one, gets the share of label 1 among the labels.
+    Repeated rows get equal scores, and long texts are read to their end.
     """
     ready(docs)
-    table, bias, share = fit_toxicity(labelled, docs)
+    table, bias, share = fit_toxicity(labelled, docs.select("doc_id", "text"))
     model = docs.sparkSession.sparkContext.broadcast(table)
 
     def predict(texts: pa.Array) -> pa.Array:

@@ -162,6 +162,16 @@ def test_packing_round_trip(docs, rows):
     assert got == expected
 
 
+def test_packing_survives_very_long_white_space(spark):
+    from tokenizers import Tokenizer
+
+    folder, text = os.environ["TOKENIZER_DIR"], "a" + " " * 1_000_000 + "b"
+    tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    pieces = packing.pack_documents(spark.createDataFrame([(1, text)], "doc_id long, text string"), folder).orderBy("start").collect()
+    ids = np.concatenate([np.frombuffer(p["token_ids"], "<u4") for p in pieces])
+    assert ids.tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 0]
+
+
 def test_empty_tables_give_empty_results(nothing):
     labels = nothing.sparkSession.createDataFrame([], "doc_id long, quality int")
     results = [

@@ -88,6 +88,17 @@ def test_language_without_enough_to_learn(spark, texts):
     assert len(got) == len(texts)
 
 
+def test_held_out_texts_change_no_language_answer(spark):
+    """Made-up words; answers for known texts must not depend on texts the model may not learn from."""
+    known = [(i, " ".join([("aeio" if i % 2 else "xzkw") * 2] * 9) + f" {i}", "ab"[i % 2], True) for i in range(60)]
+    answers = []
+    for other in ("aeio", "qqqq"):
+        docs = spark.createDataFrame(known + [(100 + i, other * 9, "a", False) for i in range(60)], "doc_id long, text string, lang string, known boolean")
+        got = language_id.identify_languages(docs, F.col("lang"), F.col("known")).where("doc_id < 100").orderBy("doc_id").collect()
+        answers.append([(r["lang_pred"], r["score"]) for r in got])
+    assert answers[0] == answers[1]
+
+
 def test_toxicity_of_known_and_misspelt_insults(spark):
     """Made-up insults: known ones are found in new documents, and unseen spellings still rank high."""
     rnd = np.random.default_rng(5)
@@ -99,7 +110,8 @@ def test_toxicity_of_known_and_misspelt_insults(spark):
     texts = made_up(0, 2400, "grumblewort")
     new = made_up(5000, 100, "grumblewort") + made_up(6000, 100, "grumblewart")
     docs = spark.createDataFrame(texts + new + [(9000, None, 0), (9001, "", 0)], "doc_id long, text string, toxic int")
-    scored = toxicity.score_toxicity(docs, docs.where("doc_id < 2400").select("doc_id", F.col("toxic").alias("label")))
+    clashing = docs.withColumn("label", F.lit("other"))
+    scored = toxicity.score_toxicity(clashing, docs.where("doc_id < 2400").select("doc_id", F.col("toxic").alias("label")))
     rows = scored.where("doc_id >= 5000").collect()
     assert all(0 <= r.score <= 1 for r in rows)
     assert np.mean([(r.score >= 0.5) == bool(r.toxic) for r in rows if r.doc_id < 6000]) > 0.95
