@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamlake.llm.tables import ready, row_key, side_table
+from streamlake.llm.tables import ready, row_key
 from streamlake.llm.words import RunHasher, Words, slices
 
 WINDOW = 35
@@ -117,7 +117,7 @@ def _open_windows(batches: Iterator[pa.RecordBatch], window: int, anchor: int) -
 
 
 def _cutter(window: int, anchor: int):
-    """An Arrow function of (text, anchors, unique windows) that cuts out the repeated words."""
+    """An Arrow function of (text, anchors, unique windows, other columns) that cuts out the repeated words."""
 
     kind = pa.struct([("text", pa.string()), ("n_words", pa.int64()), ("n_removed", pa.int64())])
 
@@ -145,7 +145,7 @@ def _cutter(window: int, anchor: int):
             [pa.array(texts, pa.binary()).cast(pa.string()), pa.array(words.counts), pa.array(removed)], fields=list(kind)
         )
 
-    def cut(text: pa.Array, anchors: pa.Array, singles: pa.Array) -> pa.Array:
+    def cut(text: pa.Array, anchors: pa.Array, singles: pa.Array, others: pa.Array) -> pa.Array:
         batch = pa.RecordBatch.from_arrays([text, anchors, singles], names=["text", "anchors", "singles"])
         parts = [cut_slice(part) for part in slices(batch)]
         return pa.concat_arrays(parts) if parts else pa.array([], kind)
@@ -163,12 +163,12 @@ def remove_repeated_spans(docs: DataFrame, window: int = WINDOW, anchor: int = A
     never change.
     """
     ready(docs)
-    keyed = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), row_key(docs).alias("row"), "text")
-    texts = keyed.select("row", "text")
-    anchors = texts.mapInArrow(
+    others = F.struct(*[docs[c] for c in docs.columns if c != "text"])
+    keyed = docs.select(row_key(docs).alias("row"), "text", others.alias("others"))
+    anchors = keyed.select("row", "text").mapInArrow(
         lambda batches: _find_anchors(batches, window, anchor),
         "anchor long, row long, position long, following long, preceding long",
-    ).checkpoint()
+    )
 
     def always_same(link: str):
         return ((F.min(link) == F.max(link)) & (F.min(link) != NO_NEIGHBOUR)).cast("long")
@@ -180,8 +180,10 @@ def remove_repeated_spans(docs: DataFrame, window: int = WINDOW, anchor: int = A
     )
     code = F.col("position") * 4 + F.col("onward") * 2 + F.col("back")
     per_row = anchors.join(repeated, "anchor").groupBy("row").agg(F.collect_set(code).alias("anchors")).checkpoint()
+    # Both steps below read whole rows of this join, so Spark shuffles the texts once and reuses that.
+    marked = keyed.join(per_row, "row", "left")
     singles = (
-        texts.join(side_table(per_row, ("anchors",)), "row")
+        marked.where("anchors IS NOT NULL")
         .mapInArrow(lambda batches: _open_windows(batches, window, anchor), "window long, row long, start long")
         .groupBy("window")
         .agg(F.count("*").alias("n"), F.min("row").alias("row"), F.min("start").alias("start"))
@@ -189,11 +191,10 @@ def remove_repeated_spans(docs: DataFrame, window: int = WINDOW, anchor: int = A
         .groupBy("row")
         .agg(F.collect_list("start").alias("singles"))
     )
-    marks = per_row.join(singles, "row", "left").checkpoint()
-    cut = _cutter(window, anchor)("text", "anchors", "singles")
-    result = keyed.join(side_table(marks, ("anchors", "singles")), "row", "left").select("doc", cut.alias("cut"))
+    cut = _cutter(window, anchor)("text", "anchors", "singles", "others")
+    result = marked.join(singles, "row", "left").select("others", "text", cut.alias("cut"))
     kept = [c for c in docs.columns if c not in ("text", "n_words", "n_removed")]
-    columns = {c: F.col("doc")[c] for c in kept} | {"text": F.coalesce("cut.text", "doc.text")}
+    columns = {c: F.col("others")[c] for c in kept} | {"text": F.coalesce("cut.text", "text")}
     ordered = [columns[c].alias(c) for c in docs.columns if c in columns]
     return result.select(*ordered, "cut.n_words", "cut.n_removed")
 
