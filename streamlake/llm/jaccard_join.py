@@ -16,9 +16,10 @@ of set sizes, and the pairs found that way are verified on the sets themselves.
 * Each set is joined on its rarest segments only, as many as a link needs to share one.
 * Segments that a set shares with no other differ in each of its pairs.  If two sets have more
   of them than a link allows, the pair is never made.
-* Within a segment's bucket every class is first paired with one pivot only.  After the
-  links found so far are merged, only classes of different groups are paired, and of those only
-  the ones that have enough shingles in common with other groups at all.
+* Within a segment's bucket every class is first paired with one pivot only, the one with the
+  fewest segments of its own.  After the links found so far are merged, only classes of different
+  groups are paired, and of those only the ones that their shingles in common with other groups
+  and with the pivot leave room for.
 """
 
 from __future__ import annotations
@@ -144,19 +145,20 @@ def _may_link(a: Column, b: Column, percent: int) -> Column:
 
 def _pair(one: Column, other: Column) -> list[Column]:
     """Two sets as (a, b, n_a, n_b) with the smaller row key first."""
-    a, b = F.least(one, other), F.greatest(one, other)
+    ordered = one["row"] < other["row"]
+    a, b = F.when(ordered, one).otherwise(other), F.when(ordered, other).otherwise(one)
     return [a["row"].alias("a"), b["row"].alias("b"), a["n_shingles"].alias("n_a"), b["n_shingles"].alias("n_b")]
 
 
 def _rare_segments(classes: DataFrame) -> DataFrame:
-    """Of each class the segments to join on: (segment, set).
+    """Of each class the segments to join on: (segment, set).  Sets order by how few segments only they have.
 
     Linked sets differ in at most ``spare`` of their kept segments.  With all segments in one
     order, rarest first, they must then share one of their first ``spare + 1``.  Segments that
     no other class has come first, so a class with too many of its own drops out, and a
     passage that many documents quote is hardly ever joined on.
     """
-    segments = classes.select("row", "n_shingles", "masks", "parts", "spare", F.explode("segments").alias("segment"))
+    segments = classes.select("row", F.explode("segments").alias("segment"))
     common = segments.groupBy("segment").agg(F.count("*").alias("holders")).where("holders > 1")
     band = F.col("segment").bitwiseAND(1).cast("int")
     place = F.shiftright("segment", 1).bitwiseAND(127)
@@ -170,10 +172,12 @@ def _rare_segments(classes: DataFrame) -> DataFrame:
 
     return (
         segments.join(common, "segment")
+        .join(classes.select("row", "n_shingles", "masks", "parts", "spare"), "row")
         .withColumns({"band": band, "place": place})
         .withColumns({"own_low": own(0), "own_high": own(1), "nth": F.row_number().over(mine.orderBy("holders", "segment"))})
         .where(F.col("nth") + F.bit_count("own_low") + F.bit_count("own_high") <= F.col("spare")[F.col("band")] + 1)
-        .select("segment", F.struct("row", "n_shingles", "own_low", "own_high", F.col("parts")[F.col("band")].alias("parts")).alias("set"))
+        .withColumns({"own": F.bit_count("own_low") + F.bit_count("own_high"), "parts": F.col("parts")[F.col("band")]})
+        .select("segment", F.struct("own", "row", "n_shingles", "own_low", "own_high", "parts").alias("set"))
         .checkpoint()
     )
 
@@ -191,8 +195,8 @@ def _shared_shingles(grouped: DataFrame, texts: DataFrame, size: int) -> DataFra
     return shingles.join(side_table(common), "shingle", "left_semi").groupBy("row").agg(F.count("*").alias("shared"))
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (a, b, n_a, n_b) whose similarity reaches the threshold."""
+def _compared(pairs: DataFrame, texts: DataFrame, size: int) -> DataFrame:
+    """The pairs (a, b, n_a, n_b) with the number of shingles they have in common."""
     pairs = pairs.checkpoint()
     rows = pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct().checkpoint()
     sets = (
@@ -203,8 +207,13 @@ def _verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Da
     left = sets.select(F.col("row").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("row").alias("b"), F.col("shingles").alias("right"))
     common = F.arrow_udf(_common, "long")("left", "right")
-    both = pairs.join(right, "b").join(left, "a").select("a", "b", "n_a", "n_b", common.alias("common"))
-    return both.where(F.col("common") * 100 >= (F.col("n_a") + F.col("n_b") - F.col("common")) * percent).select("a", "b")
+    return pairs.join(right, "b").join(left, "a").select("a", "b", "n_a", "n_b", common.alias("common"))
+
+
+def _linked(compared: DataFrame, percent: int) -> DataFrame:
+    """The compared pairs whose similarity reaches the threshold: (a, b)."""
+    union = F.col("n_a") + F.col("n_b") - F.col("common")
+    return compared.where(F.col("common") * 100 >= union * percent).select("a", "b")
 
 
 def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE, percent: int = THRESHOLD_PERCENT) -> DataFrame:
@@ -233,8 +242,9 @@ def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE, percent: int = T
     members = members.join(pivots.where("n > 1").drop("n"), "segment").checkpoint()
     stars = members.where((F.col("set.row") != F.col("pivot.row")) & _may_link(F.col("pivot"), F.col("set"), percent))
     stars = stars.select(*_pair(F.col("pivot"), F.col("set"))).distinct()
-    links = _verified(stars, texts, size, percent).checkpoint()
-    links = links.unionByName(_links_between_groups(members, links, texts, size, percent)).checkpoint()
+    compared = _compared(stars, texts, size).checkpoint()
+    links = _linked(compared, percent)
+    links = links.unionByName(_links_between_groups(members, compared, texts, size, percent)).checkpoint()
     groups = connected_components(links, "a", "b").withColumnsRenamed({"vertex": "row", "component": "group"})
     grouped = classes.select("print", "n_shingles", "row", "doc_id").join(groups, "row", "left")
     grouped = grouped.withColumn("group", F.coalesce("group", "row")).checkpoint()
@@ -250,14 +260,18 @@ def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE, percent: int = T
     )
 
 
-def _links_between_groups(members: DataFrame, links: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+def _links_between_groups(members: DataFrame, compared: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """Links between classes that share a bucket but are not in one group yet.
 
     In each bucket the classes outside its largest group are paired with the others, so a
     bucket of one large group makes no pairs however many classes it holds.
+
+    What two sets have in common lies inside the bucket's pivot or outside it.  Both were compared
+    with the pivot, so each part is at most the smaller of theirs, and most pairs need no comparison.
     """
-    groups = connected_components(links, "a", "b").withColumnsRenamed({"vertex": "row", "component": "group"})
-    placed = members.select("segment", "set", F.col("set.row").alias("row")).join(groups, "row", "left")
+    groups = connected_components(_linked(compared, percent), "a", "b").withColumnsRenamed({"vertex": "row", "component": "group"})
+    placed = members.select("segment", "set", F.col("pivot.row").alias("pivot"), F.col("set.row").alias("row"))
+    placed = placed.join(groups, "row", "left")
     placed = placed.withColumn("group", F.coalesce("group", "row")).drop("row").checkpoint()
     main = (
         placed.groupBy("segment", "group")
@@ -268,19 +282,29 @@ def _links_between_groups(members: DataFrame, links: DataFrame, texts: DataFrame
     )
     mixed = placed.join(main.select("segment", "main"), "segment").withColumn("row", F.col("set.row")).checkpoint()
     shared = _shared_shingles(mixed.select("row", "group").distinct().checkpoint(), texts, size)
+    pivot_groups = groups.withColumnsRenamed({"row": "pivot", "group": "pivot_group"})
+    n = F.col("set.n_shingles")
+    inside = F.when(F.col("row") == F.col("pivot"), n).otherwise(F.col("common"))
+    # Within the pivot's group, shingles in common may be unknown to other groups, so all of them count.
+    countable = F.when(F.col("group") == F.coalesce("pivot_group", "pivot"), n).otherwise(F.col("shared"))
     mixed = (
         mixed.join(shared, "row")
-        .withColumn("set", F.col("set").withField("shared", F.col("shared")))
-        .where(F.col("shared") * 100 >= F.col("set.n_shingles") * percent)
-        .drop("row", "shared")
+        .where(F.col("shared") * 100 >= n * percent)
+        .withColumns({"a": F.least("row", "pivot"), "b": F.greatest("row", "pivot")})
+        .join(compared.select("a", "b", "common"), ["a", "b"], "left")
+        .join(pivot_groups, "pivot", "left")
+        .withColumn("inside", inside)
+        .withColumn("outside", countable - F.col("inside"))
+        .select("segment", "group", "main", F.struct("set.*", "shared", "inside", "outside").alias("set"))
         .checkpoint()
     )
     others = mixed.where("group != main").select("segment", F.col("set").alias("other"), F.col("group").alias("other_group"))
     apart = (F.col("group") == F.col("main")) | (F.col("other_group") < F.col("group"))
-    most = F.least("other.shared", "set.shared") * (100 + percent)
-    enough = most >= (F.col("other.n_shingles") + F.col("set.n_shingles")) * percent
+    # Where one of two values is missing, ``least`` takes the other, which is a bound by itself.
+    split = F.least("other.inside", "set.inside") + F.least("other.outside", "set.outside")
+    enough = F.least("other.shared", "set.shared", split) * (100 + percent) >= (F.col("other.n_shingles") + F.col("set.n_shingles")) * percent
     pairs = others.join(mixed, "segment").where(apart & enough & _may_link(F.col("other"), F.col("set"), percent))
-    return _verified(pairs.select(*_pair(F.col("other"), F.col("set"))).distinct(), texts, size, percent)
+    return _linked(_compared(pairs.select(*_pair(F.col("other"), F.col("set"))).distinct(), texts, size), percent)
 
 
 def shingle_similarity_groups(spark: SparkSession, folder: str) -> DataFrame:
