@@ -18,8 +18,8 @@ of set sizes, and the pairs found that way are verified on the sets themselves.
   of them than a link allows, the pair is never made.
 * Within a segment's bucket every class is first paired with one pivot only, the one with the
   fewest segments of its own.  After the links found so far are merged, only classes of different
-  groups are paired, and of those only the ones that their shingles in common with other groups
-  and with the pivot leave room for.
+  groups are paired, and of those only the ones that a second sketch, of the shingles they have
+  in common with other groups, leaves room for.
 """
 
 from __future__ import annotations
@@ -44,6 +44,8 @@ MISSED = 1e-12
 SLACK = math.sqrt(SEGMENTS * math.log(1 / MISSED) / 2)
 # Bytes kept of each shingle hash when two sets are compared.
 HASH_BYTES = 5
+# Columns of 64 bits each that hold the sketch of the shingles known to several groups.
+PARITY = [f"parity_{i}" for i in range(4)]
 
 
 def _shingle_sets(words: Words, size: int) -> list[np.ndarray]:
@@ -183,7 +185,10 @@ def _rare_segments(classes: DataFrame) -> DataFrame:
 
 
 def _shared_shingles(grouped: DataFrame, texts: DataFrame, size: int) -> DataFrame:
-    """Of ``grouped`` (row, group) how many shingles each row has in common with other groups: (row, shared)."""
+    """The shingles that each row of ``grouped`` (row, group) has in common with other groups.
+
+    Returns (row, shared, parity_0, ...): their number, and a sketch in which each of them flips one bit.
+    """
     shingles = (
         texts.join(side_table(grouped.select("row")), "row")
         .dropDuplicates(["row"])
@@ -192,7 +197,11 @@ def _shared_shingles(grouped: DataFrame, texts: DataFrame, size: int) -> DataFra
     )
     spread = shingles.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high"))
     common = spread.where("low != high").select("shingle").checkpoint()
-    return shingles.join(side_table(common), "shingle", "left_semi").groupBy("row").agg(F.count("*").alias("shared"))
+    bit = F.expr("shiftleft(1L, cast(shiftright(shingle, 8) & 63 as int))")
+    part = F.pmod("shingle", F.lit(len(PARITY)))
+    parity = [F.bit_xor(F.when(part == i, bit).otherwise(F.lit(0).cast("long"))).alias(p) for i, p in enumerate(PARITY)]
+    known = shingles.join(side_table(common), "shingle", "left_semi")
+    return known.groupBy("row").agg(F.count("*").alias("shared"), *parity)
 
 
 def _compared(pairs: DataFrame, texts: DataFrame, size: int) -> DataFrame:
@@ -266,12 +275,11 @@ def _links_between_groups(members: DataFrame, compared: DataFrame, texts: DataFr
     In each bucket the classes outside its largest group are paired with the others, so a
     bucket of one large group makes no pairs however many classes it holds.
 
-    What two sets have in common lies inside the bucket's pivot or outside it.  Both were compared
-    with the pivot, so each part is at most the smaller of theirs, and most pairs need no comparison.
+    Sets of different groups can only have shingles in common that several groups know.  Reduced to
+    those, linked sets hardly differ, so parity sketches of the reduced sets rule most pairs out.
     """
     groups = connected_components(_linked(compared, percent), "a", "b").withColumnsRenamed({"vertex": "row", "component": "group"})
-    placed = members.select("segment", "set", F.col("pivot.row").alias("pivot"), F.col("set.row").alias("row"))
-    placed = placed.join(groups, "row", "left")
+    placed = members.select("segment", "set", F.col("set.row").alias("row")).join(groups, "row", "left")
     placed = placed.withColumn("group", F.coalesce("group", "row")).drop("row").checkpoint()
     main = (
         placed.groupBy("segment", "group")
@@ -282,27 +290,19 @@ def _links_between_groups(members: DataFrame, compared: DataFrame, texts: DataFr
     )
     mixed = placed.join(main.select("segment", "main"), "segment").withColumn("row", F.col("set.row")).checkpoint()
     shared = _shared_shingles(mixed.select("row", "group").distinct().checkpoint(), texts, size)
-    pivot_groups = groups.withColumnsRenamed({"row": "pivot", "group": "pivot_group"})
-    n = F.col("set.n_shingles")
-    inside = F.when(F.col("row") == F.col("pivot"), n).otherwise(F.col("common"))
-    # Within the pivot's group, shingles in common may be unknown to other groups, so all of them count.
-    countable = F.when(F.col("group") == F.coalesce("pivot_group", "pivot"), n).otherwise(F.col("shared"))
     mixed = (
         mixed.join(shared, "row")
-        .where(F.col("shared") * 100 >= n * percent)
-        .withColumns({"a": F.least("row", "pivot"), "b": F.greatest("row", "pivot")})
-        .join(compared.select("a", "b", "common"), ["a", "b"], "left")
-        .join(pivot_groups, "pivot", "left")
-        .withColumn("inside", inside)
-        .withColumn("outside", countable - F.col("inside"))
-        .select("segment", "group", "main", F.struct("set.*", "shared", "inside", "outside").alias("set"))
+        .where(F.col("shared") * 100 >= F.col("set.n_shingles") * percent)
+        .select("segment", "group", "main", F.struct("set.*", "shared", *PARITY).alias("set"))
         .checkpoint()
     )
     others = mixed.where("group != main").select("segment", F.col("set").alias("other"), F.col("group").alias("other_group"))
     apart = (F.col("group") == F.col("main")) | (F.col("other_group") < F.col("group"))
-    # Where one of two values is missing, ``least`` takes the other, which is a bound by itself.
-    split = F.least("other.inside", "set.inside") + F.least("other.outside", "set.outside")
-    enough = F.least("other.shared", "set.shared", split) * (100 + percent) >= (F.col("other.n_shingles") + F.col("set.n_shingles")) * percent
+    needed = (F.col("other.n_shingles") + F.col("set.n_shingles")) * percent / (100 + percent)
+    differing = sum(F.bit_count(F.col("other")[p].bitwiseXOR(F.col("set")[p])) for p in PARITY)
+    enough = (F.least("other.shared", "set.shared") >= needed) & (
+        differing <= F.col("other.shared") + F.col("set.shared") - 2 * needed
+    )
     pairs = others.join(mixed, "segment").where(apart & enough & _may_link(F.col("other"), F.col("set"), percent))
     return _linked(_compared(pairs.select(*_pair(F.col("other"), F.col("set"))).distinct(), texts, size), percent)
 
