@@ -75,8 +75,6 @@ BEFORE = {
 }
 N_FEATURES = len(FORMAT) + len(BEFORE) + len(GENERATORS)
 
-# The trees learn from about this many documents, drawn by a hash of their text.
-SAMPLE = 100_000
 TREES, DEPTH, RATE, SHRINK = 8, 3, 0.5, 1.0
 # Least share of private ones among the unseen candidates above a cutoff.
 PRECISION = 0.9
@@ -258,12 +256,10 @@ def _cutoffs(unseen: DataFrame, trees: list) -> dict[str, float]:
     return {r["name"]: r["score"] for r in passed.groupBy("name").agg(F.min("score").alias("score")).collect()}
 
 
-def fit_private_data(docs: DataFrame, sample: int = SAMPLE) -> tuple[list, dict[str, float]]:
-    """Trees and cutoffs learnt from about ``sample`` rows of ``docs``, a third of them for the cutoffs."""
-    part = F.pmod(F.xxhash64("text"), F.lit(3_000_000))
-    share = min(1.0, sample / max(1, docs.count()))
-    drawn = docs.select("text", (part % 3 == 0).alias("unseen")).where(part < int(share * 3_000_000))
-    found = _with_spans(drawn, [], settled=True).select("unseen", F.inline(F.concat(*GENERATORS)))
+def fit_private_data(docs: DataFrame) -> tuple[list, dict[str, float]]:
+    """Trees and cutoffs learnt from all rows of ``docs``; a third of the texts is kept for the cutoffs."""
+    split = docs.select("text", (F.pmod(F.xxhash64("text"), F.lit(3)) == 0).alias("unseen"))
+    found = _with_spans(split, [], settled=True).select("unseen", F.inline(F.concat(*GENERATORS)))
     tally = found.where("private is not null").groupBy("unseen", "features", "private").agg(F.count("*").alias("n"))
     tally = tally.coalesce(1).checkpoint()  # one row for each set of features
     trees = _boosted_trees(tally.where("not unseen"))
@@ -278,7 +274,7 @@ def _n_below(sorted_values: Column, limit: Column) -> Column:
     )
 
 
-def find_private_data(docs: DataFrame, sample: int = SAMPLE) -> DataFrame:
+def find_private_data(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` with ``text`` replaced by arrays of (start, end), in code points.
 
     One column for each exact kind (``email``, ``ip``, ``card``, ``phone``) and one for what each
@@ -287,7 +283,7 @@ def find_private_data(docs: DataFrame, sample: int = SAMPLE) -> DataFrame:
     equal ones, and with no candidates to learn from only exact kinds are found.
     """
     ready(docs)
-    trees, cutoffs = fit_private_data(docs.select("text"), sample)
+    trees, cutoffs = fit_private_data(docs.select("text"))
     taken = {*KINDS, *GENERATORS, "text"}
     kept = F.struct(F.lit(0).alias("_"), *[docs[c] for c in docs.columns if c not in taken]).alias("doc")
     found = _with_spans(docs.select(kept, "text"), list(KINDS), settled=False)

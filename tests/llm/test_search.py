@@ -15,6 +15,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from streamlake.llm.conversation_trie import FastTrie, conversation_tree, with_shared_openings
+from streamlake.llm import private_data
 from streamlake.llm.lexical_search import rank_documents
 from streamlake.llm.private_data import KINDS, fit_private_data, find_private_data
 
@@ -112,6 +113,15 @@ def test_keys_without_a_name_are_found_from_named_ones(spark):
     assert all(found[i] for i in range(60)) and not any(found[i] for i in range(60, 120))
 
 
+def test_private_data_is_learnt_from_every_document(spark, monkeypatch):
+    seen = []
+    count = lambda tally, *_: seen.append(tally.agg({"n": "sum"}).first()[0]) or {"trees": 1}
+    monkeypatch.setattr(private_data, "_boosted_trees", count)
+    monkeypatch.setattr(private_data, "_cutoffs", count)
+    fit_private_data(spark.range(130_000).selectExpr("concat('password=', substr(sha1(string(id)), 1, 20), 'a7') AS text"))
+    assert sum(seen) == 130_000
+
+
 def plain_tree(rebuilt, n_words):
     members, ends, children = defaultdict(list), defaultdict(list), Counter()
     for conversation, turns in rebuilt.items():
