@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from streamlake.operators.history import activity_sessions, running_totals, value_versions
 from streamlake.operators.stats import median_and_mad
 from streamlake.plans.context import ARRIVAL_ORDER, POSITION, Landing
+from streamlake.session import stored
 
 # Share of a stream's records that makes a sender a heavy hitter.
 HEAVY_SHARE = 0.01
@@ -67,6 +68,8 @@ def id_value_history(spark: SparkSession, folder: str) -> DataFrame:
     recs = zone.named_records().where(
         F.col("id").isNotNull() & F.col("value").isNotNull() & F.col("timestamp").isNotNull()
     )
+    # The scans sample, sort and join their input; without the copy each would decode all lines again.
+    recs = stored(recs.select("id", "canonical_name", "value", *EVENT_ORDER), "readings")
     return value_versions(recs, ["id", "canonical_name"], EVENT_ORDER)
 
 
